@@ -277,17 +277,20 @@ def _is(action: str) -> Column:
     return F.col("action_code") == action
 
 
-# Conditions of the batch counters, named as the monitor reports them.
-COUNTER_CONDITIONS = {
-    "intact": F.lit(True),
-    "fail": _is(FAIL),
-    "ds": _is(CON) & (F.col("ext_is_appa") == 0),
-    "dgf": _is(FAIL) & (F.col("ext_is_appa") == 0) & (F.col("ext_server_type") == GATEWAY),
-    "dmf": _is(FAIL) & (F.col("ext_server_type") == REPEATER),
-    "aps": _is(CON) & (F.col("ext_is_appa") == 1),
-    "agf": _is(FAIL) & (F.col("ext_is_appa") == 1) & (F.col("ext_server_type") == GATEWAY),
-}
-COUNTER_NAMES = list(COUNTER_CONDITIONS)
+def counter_conditions() -> dict[str, Column]:
+    """Conditions of the per-minute counters, named as the monitor reports them."""
+    return {
+        "intact": F.lit(True),
+        "fail": _is(FAIL),
+        "ds": _is(CON) & (F.col("ext_is_appa") == 0),
+        "dgf": _is(FAIL) & (F.col("ext_is_appa") == 0) & (F.col("ext_server_type") == GATEWAY),
+        "dmf": _is(FAIL) & (F.col("ext_server_type") == REPEATER),
+        "aps": _is(CON) & (F.col("ext_is_appa") == 1),
+        "agf": _is(FAIL) & (F.col("ext_is_appa") == 1) & (F.col("ext_server_type") == GATEWAY),
+    }
+
+
+COUNTER_NAMES = ["intact", "fail", "ds", "dgf", "dmf", "aps", "agf"]
 
 
 def _sum_if(cond: Column) -> Column:
@@ -296,7 +299,7 @@ def _sum_if(cond: Column) -> Column:
 
 def minute_counters(fine: DataFrame) -> DataFrame:
     """Per-minute counters ``time, intact, fail, ds, dgf, dmf, aps, agf``."""
-    return fine.groupBy("time").agg(*[_sum_if(c).alias(k) for k, c in COUNTER_CONDITIONS.items()])
+    return fine.groupBy("time").agg(*[_sum_if(c).alias(k) for k, c in counter_conditions().items()])
 
 
 # Per-server failure measurements: failure condition and the counters making up the total.
@@ -315,11 +318,12 @@ def server_fail_measurement(fine: DataFrame, name: str) -> DataFrame:
     failure are dropped; it repeats on every row of the bucket.
     """
     fail_key, total_keys = FAIL_MEASUREMENTS[name]
+    conds = counter_conditions()
     total_cond = F.lit(False)
     for k in total_keys:
-        total_cond = total_cond | COUNTER_CONDITIONS[k]
+        total_cond = total_cond | conds[k]
     per_server = fine.groupBy("time", "ext_svrip").agg(
-        _sum_if(COUNTER_CONDITIONS[fail_key]).alias("fail_count"), _sum_if(total_cond).alias("_part")
+        _sum_if(conds[fail_key]).alias("fail_count"), _sum_if(total_cond).alias("_part")
     )
     w = Window.partitionBy("time")
     return per_server.select(
