@@ -145,3 +145,47 @@ def both_rankings(
         "rate",
     )
     return counts.unionByName(rates).select(*RANKING_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) over a view ``location_points``, with the default
+# parameters: country 中国, every hour holding a point, n 30, floor 500.
+_HOURLY_SUMS_SQL = """
+WITH p AS (SELECT DISTINCT * FROM location_points WHERE country = '中国'),
+s AS (
+  SELECT to_timestamp(floor(epoch(point_time) / 3600) * 3600) AS hour, province, city, isp,
+         SUM(CASE WHEN action_code = 'msg_server_fail' AND ext_svrip_status = 'svr_ip_invalid'
+                  THEN count ELSE 0 END) AS fail_sum,
+         COUNT(*) FILTER (WHERE action_code = 'msg_server_fail'
+                          AND ext_svrip_status = 'svr_ip_invalid') AS invalid_points,
+         SUM(count) AS total
+  FROM p GROUP BY ALL)
+"""
+
+HOURLY_INVALID_FAIL_SQL = _HOURLY_SUMS_SQL + """
+SELECT hour, province, city, isp, fail_sum FROM s WHERE invalid_points > 0
+"""
+
+HOURLY_LOCATION_TOTAL_SQL = _HOURLY_SUMS_SQL + """
+SELECT hour, province, city, isp, total FROM s
+"""
+
+HOUR_COUNT_TOP_SQL = _HOURLY_SUMS_SQL + """
+SELECT hour AS time, 'svr_ip_invalid' AS ext_svrip_status, '中国' AS country, province, city, isp,
+       fail_sum AS count
+FROM (SELECT *, row_number() OVER (PARTITION BY hour ORDER BY fail_sum DESC, province, city, isp) AS rn
+      FROM s WHERE invalid_points > 0)
+WHERE rn <= 30
+"""
+
+HOUR_RATE_TOP_SQL = _HOURLY_SUMS_SQL + """
+, r AS (SELECT *, CAST(printf('%.2f', fail_sum / total) AS DOUBLE) AS rate
+        FROM s WHERE invalid_points > 0 AND total >= 500)
+SELECT hour AS time, 'svr_ip_invalid' AS ext_svrip_status, '中国' AS country, province, city, isp, rate
+FROM (SELECT *, row_number() OVER (PARTITION BY hour ORDER BY rate DESC, province, city, isp) AS rn FROM r)
+WHERE rn <= 30
+"""
+
+LOCATION_POINTS_RANGE_SQL = """
+SELECT DISTINCT point_time, action_code, ext_svrip_status, country, province, city, isp, count
+FROM location_points
+"""

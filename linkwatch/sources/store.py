@@ -1,8 +1,8 @@
 """Time-partitioned Parquet tables for measurements and rankings.
 
 Rows carry a ``time`` (or ``point_time``) column; files are partitioned by
-``hour_id`` (hours since the epoch, UTC), so a ranged read prunes to the hours
-it needs and a rewrite of a time range touches only those hour partitions.
+``day_id`` (days since the epoch, UTC), so a ranged read prunes to the days
+it needs and a rewrite of a time range touches only those day partitions.
 Writes use dynamic partition overwrite: re-running a job for the same range
 replaces its partitions, never appends duplicates, and other partitions stay
 as they are.  A rewrite is staged through a checkpoint first, so a failed or
@@ -21,15 +21,16 @@ from pyspark.sql.utils import AnalysisException
 from linkwatch.functions.zones import as_utc
 from linkwatch.runtime import cut_lineage
 
-PART = "hour_id"
+PART = "day_id"
+PART_SECONDS = 86400
 
 
-def hour_id_col(ts: F.Column) -> F.Column:
-    return F.floor(F.unix_seconds(ts) / 3600).cast("long")
+def part_id_col(ts: F.Column) -> F.Column:
+    return F.floor(F.unix_seconds(ts) / PART_SECONDS).cast("long")
 
 
-def _hour_id(value: dt.datetime) -> int:
-    return int(as_utc(value).timestamp() // 3600)
+def _part_id(value: dt.datetime) -> int:
+    return int(as_utc(value).timestamp() // PART_SECONDS)
 
 
 def _ts_lit(value: dt.datetime) -> F.Column:
@@ -51,12 +52,12 @@ def read_range(
     end: dt.datetime | None = None,
     time_col: str = "time",
 ) -> DataFrame:
-    """Rows with ``start <= time < end`` (either bound optional), reading only overlapping hour partitions."""
+    """Rows with ``start <= time < end`` (either bound optional), reading only overlapping day partitions."""
     df = spark.read.parquet(path)
     if start is not None:
-        df = df.where((F.col(PART) >= _hour_id(start)) & (F.col(time_col) >= _ts_lit(start)))
+        df = df.where((F.col(PART) >= _part_id(start)) & (F.col(time_col) >= _ts_lit(start)))
     if end is not None:
-        df = df.where((F.col(PART) <= _hour_id(end)) & (F.col(time_col) < _ts_lit(end)))
+        df = df.where((F.col(PART) <= _part_id(end)) & (F.col(time_col) < _ts_lit(end)))
     return df.drop(PART)
 
 
@@ -70,15 +71,15 @@ def replace_range(
 ) -> None:
     """Replace the rows of ``[start, end)`` in the table at ``path`` by ``fresh``.
 
-    Rows of the touched hour partitions that lie outside the range are kept,
-    so ranges need not be hour-aligned.  Without bounds, the hours present in
+    Rows of the touched day partitions that lie outside the range are kept,
+    so ranges need not be day-aligned.  Without bounds, the days present in
     ``fresh`` are replaced whole.
     """
-    out = fresh.withColumn(PART, hour_id_col(F.col(time_col)))
+    out = fresh.withColumn(PART, part_id_col(F.col(time_col)))
     if exists(spark, path) and (start is not None or end is not None):
         old = spark.read.parquet(path)
-        lo = _hour_id(start) if start is not None else None
-        hi = _hour_id(end) if end is not None else None
+        lo = _part_id(start) if start is not None else None
+        hi = _part_id(end) if end is not None else None
         edge = F.lit(False)
         if lo is not None:
             edge = edge | ((F.col(PART) == lo) & (F.col(time_col) < _ts_lit(start)))
