@@ -10,6 +10,8 @@ The streaming form uses Spark's ``window`` with a state store.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,28 +26,27 @@ def _seconds(spec: str | int) -> int:
     return int(n) * mult
 
 
-def window_start_end(pane: Column, size_s: int, slide_s: int) -> tuple[Column, Column]:
-    """Window starts covering a pane, exploded; returns (start, end) columns."""
-    k = F.explode(F.sequence(F.lit(0), F.lit(size_s // slide_s - 1)))
-    start = F.timestamp_micros(F.unix_micros(pane) - k * F.lit(slide_s * MICROS))
-    return start, start
-
+def pane_counts(df: DataFrame, ts_col: str, keys: list[str], pane_s: int, aggs: list[Column]) -> DataFrame:
+    """Aggregates per (pane, keys); panes are ``gcd(size, slide)`` wide so each lies in whole windows."""
+    return df.withColumn("_pane", floor_time(F.col(ts_col), pane_s)).groupBy("_pane", *keys).agg(*aggs)
 
-def pane_counts(df: DataFrame, ts_col: str, keys: list[str], slide_s: int, aggs: list[Column]) -> DataFrame:
-    """Aggregates per (pane, keys), the pane being the slide-wide bucket holding the row."""
-    return df.withColumn("_pane", floor_time(F.col(ts_col), slide_s)).groupBy("_pane", *keys).agg(*aggs)
 
+def fan_out(panes: DataFrame, size_s: int, slide_s: int, pane_s: int | None = None) -> DataFrame:
+    """Each pane row repeated for every window containing the whole pane.
 
-def fan_out(panes: DataFrame, size_s: int, slide_s: int) -> DataFrame:
-    """Each pane row repeated for every window containing it, with ``window_start``/``window_end``."""
-    if size_s % slide_s:
-        raise ValueError("window size must be a multiple of the slide")
-    n = size_s // slide_s
-    out = panes.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
-    start = F.timestamp_micros(F.unix_micros("_pane") - F.col("_k") * F.lit(slide_s * MICROS))
-    return out.withColumn("window_start", start).withColumn(
-        "window_end", F.timestamp_micros(F.unix_micros("window_start") + F.lit(size_s * MICROS))
-    ).drop("_k", "_pane")
+    Windows start on multiples of ``slide_s``; a pane ``[p, p + pane)`` lies in
+    the windows starting from ``ceil((p + pane - size) / slide) * slide`` up to
+    ``floor(p / slide) * slide``.  Adds ``window_start`` and ``window_end``.
+    """
+    pane_s = pane_s or math.gcd(size_s, slide_s)
+    p = F.unix_micros("_pane")
+    slide_us, size_us, pane_us = slide_s * MICROS, size_s * MICROS, pane_s * MICROS
+    first = F.ceil((p + F.lit(pane_us - size_us)) / F.lit(slide_us)).cast("long") * F.lit(slide_us)
+    last = F.floor(p / F.lit(slide_us)).cast("long") * F.lit(slide_us)
+    out = panes.withColumn("_s", F.explode(F.sequence(first, last, F.lit(slide_us))))
+    return out.withColumn("window_start", F.timestamp_micros("_s")).withColumn(
+        "window_end", F.timestamp_micros(F.col("_s") + F.lit(size_us))
+    ).drop("_s", "_pane")
 
 
 def sliding_sums(
@@ -53,8 +54,9 @@ def sliding_sums(
 ) -> DataFrame:
     """Additive aggregates (``name -> per-row value``) per (window, keys), batch form."""
     size_s, slide_s = _seconds(size), _seconds(slide)
-    panes = pane_counts(df, ts_col, keys, slide_s, [F.sum(v).alias(k) for k, v in sums.items()])
-    windows = fan_out(panes, size_s, slide_s)
+    pane_s = math.gcd(size_s, slide_s)
+    panes = pane_counts(df, ts_col, keys, pane_s, [F.sum(v).alias(k) for k, v in sums.items()])
+    windows = fan_out(panes, size_s, slide_s, pane_s)
     return windows.groupBy("window_start", "window_end", *keys).agg(
         *[F.sum(k).cast("long").alias(k) for k in sums]
     )
