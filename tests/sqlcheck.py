@@ -24,11 +24,19 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _sig(v: float, digits: int) -> float:
+    """Round to ``digits`` decimals, or to 10 significant digits for large magnitudes."""
+    if v == 0 or math.isinf(v):
+        return v
+    mag = int(math.floor(math.log10(abs(v))))
+    return round(v, min(digits, 9 - mag))
+
+
 def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits)
+        return _sig(v, digits)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -36,7 +44,7 @@ def _norm(v, digits):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "__float__") and not isinstance(v, (int, bool)):
-        return round(float(v), digits)
+        return _sig(float(v), digits)
     return v
 
 
