@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from linkwatch.operators import features as ft
 from linkwatch.operators.stattests import chi_square_p_value
 from linkwatch.operators.vectors import as_doubles
-from linkwatch.runtime import read_table
+from linkwatch.runtime import read_table, spread
 
 
 def _docs(spark, tables_dir):
-    return read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return spread(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
 
 
 def _vectors(spark, tables_dir, keep_null: bool = False) -> DataFrame:

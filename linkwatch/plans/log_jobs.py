@@ -14,16 +14,16 @@ from pyspark.sql import functions as F
 
 from linkwatch.operators import logs
 from linkwatch.operators import windows as win
-from linkwatch.runtime import new_work_dir, read_table
+from linkwatch.runtime import new_work_dir, read_table, spread
 from linkwatch.streaming.runner import latest_per_key, run_updates, stream_table
 
 
 def access_log_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return logs.parse_access_log(read_table(spark, tables_dir, "access_log"), keep=["log_id"])
+    return logs.parse_access_log(spread(read_table(spark, tables_dir, "access_log")), keep=["log_id"])
 
 
 def access_log_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return logs.access_log_stats(read_table(spark, tables_dir, "access_log"))
+    return logs.access_log_stats(spread(read_table(spark, tables_dir, "access_log")))
 
 
 def _run(spark: SparkSession, stream: DataFrame, keys: list[str], work_dir: str | None, label: str) -> DataFrame:
@@ -88,12 +88,12 @@ def batch_word_count(spark: SparkSession, tables_dir: str, window="1 second", wo
 
 
 def host_error_rate_batch(spark, tables_dir, size="30 seconds", slide="2 seconds", threshold=0.05):
-    parsed = logs.parse_access_log(read_table(spark, tables_dir, "access_log"), keep=["host", "ingest_ts"])
+    parsed = logs.parse_access_log(spread(read_table(spark, tables_dir, "access_log")), keep=["host", "ingest_ts"])
     return logs.error_rate(parsed, size, slide, threshold)
 
 
 def path_counts_batch(spark, tables_dir, size="10 seconds", slide="2 seconds"):
-    parsed = logs.parse_access_log(read_table(spark, tables_dir, "access_log"), keep=["ingest_ts"])
+    parsed = logs.parse_access_log(spread(read_table(spark, tables_dir, "access_log")), keep=["ingest_ts"])
     paths = parsed.select("ingest_ts", logs.request_path(F.col("request")).alias("path"))
     return win.sliding_sums(paths, "ingest_ts", ["path"], size, slide, {"views": F.lit(1)})
 

@@ -23,29 +23,41 @@ from linkwatch.functions.zones import (
 )
 from linkwatch.operators import monitor as mon
 from linkwatch.operators import ranking as rk
-from linkwatch.runtime import checked_broadcast, cut_lineage, new_work_dir, read_table
+from linkwatch.runtime import checked_broadcast, cut_lineage, new_work_dir, read_table, spread
 from linkwatch.sources import lookups, store
 
 TELEMETRY_COLUMNS = ["kafka_partition", "kafka_offset", "kafka_ts", "msg_key", "value"]
+# What event building reads: the record key, its time and the message text.
+EVENT_INPUT = ["kafka_partition", "kafka_offset", "kafka_ts", "value"]
+
+
+_LOOKUPS: dict[tuple[str, str], tuple[DataFrame, DataFrame]] = {}
 
 
 def load_lookups(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Allow-list entries and the validated IP lookup, each behind a checked broadcast."""
-    allow = lookups.allow_list_entries(read_table(spark, tables_dir, "allow_list"))
-    ip = lookups.ip_lookup_table(read_table(spark, tables_dir, "ip_ranges"))
-    return checked_broadcast(allow), checked_broadcast(ip)
+    """Allow-list entries and the validated IP lookup, each behind a checked broadcast.
+
+    Both are small dimension tables: they are validated and cached once per
+    session and folder, as a long-running monitor loads them once at start.
+    """
+    key = (spark.sparkContext.applicationId, tables_dir)
+    if key not in _LOOKUPS:
+        allow = lookups.allow_list_entries(read_table(spark, tables_dir, "allow_list")).cache()
+        ip = lookups.ip_lookup_table(read_table(spark, tables_dir, "ip_ranges")).cache()
+        _LOOKUPS[key] = (checked_broadcast(allow), checked_broadcast(ip))
+    return _LOOKUPS[key]
 
 
 def classified(spark: SparkSession, tables_dir: str) -> DataFrame:
     enable_last_key_wins(spark)
-    raw = read_table(spark, tables_dir, "telemetry_raw").select(*TELEMETRY_COLUMNS)
-    return mon.classify_messages(raw)
+    raw = read_table(spark, tables_dir, "telemetry_raw").select(*EVENT_INPUT)
+    return mon.classify_messages(spread(raw))
 
 
 def events_from_raw(spark: SparkSession, raw: DataFrame, tables_dir: str) -> DataFrame:
     enable_last_key_wins(spark)
     allow, ip = load_lookups(spark, tables_dir)
-    accepted = mon.accepted_messages(mon.classify_messages(raw))
+    accepted = mon.accepted_messages(mon.classify_messages(spread(raw.select(*EVENT_INPUT))))
     return mon.connection_events(accepted, allow, ip)
 
 

@@ -7,21 +7,21 @@ from pyspark.sql import functions as F
 
 from linkwatch.operators import relational as rel
 from linkwatch.operators import sampling, vectors
-from linkwatch.runtime import new_work_dir, read_table
+from linkwatch.runtime import new_work_dir, read_table, spread
 
 LINEITEM = "lineitem"
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rel.word_count(read_table(spark, tables_dir, "documents"))
+    return rel.word_count(spread(read_table(spark, tables_dir, "documents")))
 
 
 def total_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rel.total_words(read_table(spark, tables_dir, "documents"))
+    return rel.total_words(spread(read_table(spark, tables_dir, "documents")))
 
 
 def sort_ints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rel.sort_ints(read_table(spark, tables_dir, "documents"))
+    return rel.sort_ints(spread(read_table(spark, tables_dir, "documents")))
 
 
 def sales_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:

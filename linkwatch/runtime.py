@@ -61,3 +61,17 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input over all task slots before CPU-heavy per-row work.
+
+    A large table scans into many splits and is returned unchanged; an input
+    that arrives as fewer partitions than the session's parallelism (a single
+    file or row group) is redistributed round-robin so parsing is not done
+    by one task.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
