@@ -158,9 +158,11 @@ def pca(df: DataFrame, vec: str, k: int) -> DataFrame:
 
 def frequency_index(df: DataFrame, col: str) -> DataFrame:
     """``label, count, index`` of non-null values, most frequent first, ties by label."""
+    from linkwatch.operators.relational import zip_with_index
+
     counts = df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("label")).agg(F.count(F.lit(1)).alias("count"))
-    w = Window.orderBy(F.col("count").desc(), F.col("label").asc())
-    return counts.select("label", "count", (F.row_number().over(w) - 1).cast("double").alias("index"))
+    ranked = zip_with_index(counts.withColumn("_neg", -F.col("count")), ["_neg", "label"], "index")
+    return ranked.select("label", "count", F.col("index").cast("double").alias("index"))
 
 
 def one_hot(index: Column, size: Column) -> Column:
@@ -175,8 +177,10 @@ def categorical_dims(df: DataFrame, vec: str, max_categories: int) -> DataFrame:
     Categories are the sorted values, except that 0.0 always gets category 0.
     """
     values = df.select(F.posexplode(vec).alias("dim", "value")).distinct()
-    sized = values.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("dim")))
-    cats = sized.where(F.col("_n") <= max_categories)
+    # Distinct values per dimension by aggregation, so a continuous dimension's values are
+    # counted in parallel; only dimensions with few values are ranked.
+    small = values.groupBy("dim").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") <= max_categories)
+    cats = values.join(F.broadcast(small.select("dim")), "dim")
     w = Window.partitionBy("dim").orderBy((F.col("value") != 0).cast("int"), "value")
     return cats.select(F.col("dim").cast("int"), "value", (F.row_number().over(w) - 1).cast("int").alias("category"))
 

@@ -75,10 +75,11 @@ def top_paths(path_counts: DataFrame, k: int = 10) -> DataFrame:
     from pyspark.sql import Window
 
     w = Window.partitionBy("window_start").orderBy(F.col("views").desc(), F.col("path").asc())
-    distinct = F.count("path").over(Window.partitionBy("window_start"))
-    ranked = path_counts.select(
-        "window_start", "path", "views", F.row_number().over(w).alias("rank"), distinct.alias("distinct_paths")
-    )
-    return ranked.where(F.col("rank") <= k).select(
+    ranked = path_counts.select("window_start", "path", "views", F.row_number().over(w).alias("rank"))
+    # The rank filter lets Spark keep only k rows per window before the shuffle (window group
+    # limit); the distinct count is a separate aggregate, so no window's paths meet in one task.
+    top = ranked.where(F.col("rank") <= k)
+    distinct = path_counts.groupBy("window_start").agg(F.count("path").alias("distinct_paths"))
+    return top.join(distinct, "window_start").select(
         "window_start", F.col("rank").cast("int"), "path", "views", "distinct_paths"
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkwatch.operators import features as ft
 from linkwatch.operators.stattests import chi_square_p_value
 from linkwatch.operators.vectors import as_doubles
-from linkwatch.runtime import read_table, spread
+from linkwatch.runtime import checked_broadcast, read_table, spread
 
 
 def _docs(spark, tables_dir):
@@ -82,14 +82,15 @@ def string_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def index_to_string(index: DataFrame, indexed: DataFrame, index_col: str) -> DataFrame:
     """Inverse of :func:`string_index`: labels back from indexes."""
-    return indexed.join(F.broadcast(index.select("label", F.col("index").alias(index_col))), index_col, "left")
+    return indexed.join(checked_broadcast(index.select("label", F.col("index").alias(index_col))), index_col, "left")
 
 
 def one_hot_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     part = read_table(spark, tables_dir, "part")
     idx = ft.frequency_index(part, "p_type")
     k = idx.agg(F.count(F.lit(1)).alias("_k"))
-    rows = part.where(F.col("p_type").isNotNull()).join(F.broadcast(idx), part["p_type"] == idx["label"])
+    idx = checked_broadcast(idx)
+    rows = part.where(F.col("p_type").isNotNull()).join(idx, part["p_type"] == idx["label"])
     return rows.crossJoin(F.broadcast(k)).select(
         "p_partkey", F.col("index").alias("category_index"), ft.one_hot(F.col("index").cast("int"), F.col("_k")).alias("one_hot")
     )

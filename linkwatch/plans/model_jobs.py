@@ -206,11 +206,10 @@ def bisecting_kmeans(spark: SparkSession, tables_dir: str, k: int = 10) -> DataF
     )
 
 
-def gaussian_mixture(spark: SparkSession, tables_dir: str, k: int = 3, dims: int = 4) -> DataFrame:
-    """Mixture of ``k`` Gaussians on the first ``dims`` embedding dimensions: weights, means, labels."""
+def gaussian_mixture(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """Mixture of ``k`` Gaussians over the embedding vectors: weights, membership probabilities, labels."""
     data = labelled_vectors(spark, tables_dir)
-    data = md.to_vector(data.withColumn("s", F.slice("v", 1, dims)), "s", "fs")
-    model = GaussianMixture(k=k, featuresCol="fs", seed=SEED, maxIter=100, tol=0.01).fit(data)
+    model = GaussianMixture(k=k, featuresCol="features", seed=SEED, maxIter=100, tol=0.01).fit(data)
     weights = F.array(*[F.lit(float(w)) for w in model.weights])
     out = model.transform(data).select("vec_id", F.col("prediction").alias("cluster"), vector_to_array("probability").alias("probability"))
     return out.withColumn("weights", weights)
