@@ -8,13 +8,14 @@ record once.  Every micro-batch then, in ``foreachBatch``:
 
 1. turns its accepted records into events (broadcast lookups) and aggregates
    them per minute at the finest grain all measurements need; the result is
-   written under ``day_id/_batch`` with dynamic partition overwrite, so a
+   written under ``hour_id/_batch`` with dynamic partition overwrite, so a
    retried batch replaces its own rows;
 2. writes its rejected records, with their reason, to the quarantine table
    the same way;
-3. for every day the batch touched, re-derives the six measurements and the
-   per-minute counters from the stored minute counts of all batches and
-   overwrites those day partitions.
+3. for every hour the batch touched (normally the current hour and a few
+   late ones), re-derives the six measurements and the per-minute counters
+   from the stored minute counts of all batches and overwrites those hour
+   partitions.
 
 No watermark is involved, so a late record always counts in its own minute,
 whenever it arrives.  ``dedup_horizon`` optionally bounds the deduplication
@@ -30,10 +31,14 @@ from pyspark.sql import functions as F
 
 from linkwatch.functions.jsonx import enable_last_key_wins
 from linkwatch.operators import monitor as mon
-from linkwatch.sources import store
 from linkwatch.streaming.runner import BATCH, stream_table
 
 FINE = "minute_counts"
+HOUR = "hour_id"
+
+
+def hour_id(ts: F.Column) -> F.Column:
+    return F.floor(F.unix_seconds(ts) / 3600).cast("long")
 REJECTS = "rejected_messages"
 COUNTERS = "counters"
 
@@ -86,22 +91,23 @@ class MonitorJob:
         self._write(rejected.withColumn(BATCH, F.lit(batch_id).cast("long")), REJECTS, [BATCH])
         accepted = batch.where(F.col("outcome") == "accepted").drop("outcome", "reason", "value")
         events = mon.connection_events(accepted, self.allow, self.ip)
-        fine = mon.minute_counts(events).withColumn(store.PART, store.part_id_col(F.col("time")))
-        fine = fine.withColumn(BATCH, F.lit(batch_id).cast("long"))
-        self._write(fine, FINE, [store.PART, BATCH])
-        days = [r[0] for r in fine.select(store.PART).distinct().collect()]
+        fine = mon.minute_counts(events).withColumn(HOUR, hour_id(F.col("time")))
+        fine = fine.withColumn(BATCH, F.lit(batch_id).cast("long")).persist()
+        self._write(fine, FINE, [HOUR, BATCH])
+        hours = [r[0] for r in fine.select(HOUR).distinct().collect()]
+        fine.unpersist()
         batch.unpersist()
-        if days:
-            self.refresh_days(days)
+        if hours:
+            self.refresh_hours(hours)
 
-    def refresh_days(self, days: list[int]) -> None:
-        """Re-derive all measurements of the given days from the stored minute counts."""
-        stored = self.spark.read.parquet(self.path(FINE)).where(F.col(store.PART).isin(days))
+    def refresh_hours(self, hours: list[int]) -> None:
+        """Re-derive all measurements of the given hours from the stored minute counts."""
+        stored = self.spark.read.parquet(self.path(FINE)).where(F.col(HOUR).isin(hours))
         fine = stored.groupBy(*mon.FINE_KEYS).agg(F.sum("n").alias("n")).persist()
         for name in mon.MEASUREMENTS:
-            self._write(mon.measurement(fine, name).withColumn(store.PART, store.part_id_col(F.col("time"))), name, [store.PART])
-        counters = mon.minute_counters(fine).withColumn(store.PART, store.part_id_col(F.col("time")))
-        self._write(counters, COUNTERS, [store.PART])
+            self._write(mon.measurement(fine, name).withColumn(HOUR, hour_id(F.col("time"))), name, [HOUR])
+        counters = mon.minute_counters(fine).withColumn(HOUR, hour_id(F.col("time")))
+        self._write(counters, COUNTERS, [HOUR])
         fine.unpersist()
 
     def run(self, raw_stream: DataFrame, checkpoint: str, available_now: bool = True, dedup_horizon: str | None = None):
@@ -117,10 +123,10 @@ class MonitorJob:
         return handle
 
     def counters(self) -> DataFrame:
-        return self.spark.read.parquet(self.path(COUNTERS)).drop(store.PART)
+        return self.spark.read.parquet(self.path(COUNTERS)).drop(HOUR)
 
     def measurement(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name)).drop(store.PART)
+        return self.spark.read.parquet(self.path(name)).drop(HOUR)
 
     def rejects(self) -> DataFrame:
         return self.spark.read.parquet(self.path(REJECTS)).drop(BATCH).distinct()

@@ -22,7 +22,7 @@ def test_stream_equals_replay_across_batches_and_restart(spark, sf001, tmp_path)
     assert again == first
     job_tables = work + "/tables"
     for name in mon.MEASUREMENTS:
-        streamed = rows_of_spark(spark.read.parquet(f"{job_tables}/{name}").drop("day_id"))
+        streamed = rows_of_spark(spark.read.parquet(f"{job_tables}/{name}").drop("hour_id"))
         replayed = rows_of_spark(spark.read.parquet(f"{replay_dir}/{name}").drop("day_id"))
         assert streamed == replayed, name
     rejected = spark.read.parquet(job_tables + "/rejected_messages").drop("_batch")
