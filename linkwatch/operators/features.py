@@ -193,22 +193,29 @@ def r_formula(df: DataFrame, formula: str, label: str) -> DataFrame:
 
 
 def gram(df: DataFrame, vec: str) -> DataFrame:
-    """``i, j, dot`` for i <= j: column dot products of the row matrix, by one aggregation
-    (each partition emits at most d(d+1)/2 partial sums)."""
-    pairs = df.select(
-        F.explode(
-            F.flatten(
-                F.transform(
-                    F.col(vec),
-                    lambda x, i: F.transform(
-                        F.slice(F.col(vec), i + 1, 1 << 20),
-                        lambda y, k: F.struct(i.alias("i"), (i + k).alias("j"), (x * y).alias("p")),
-                    ),
-                )
-            )
-        ).alias("c")
-    )
-    return pairs.groupBy(F.col("c.i").alias("i"), F.col("c.j").alias("j")).agg(F.sum("c.p").alias("dot"))
+    """``i, j, dot`` for i <= j: column dot products of the row matrix.
+
+    Each partition multiplies its own rows (X_p^T X_p with NumPy on Arrow
+    batches) and emits one partial d x d triangle; a final aggregation sums
+    the partitions, so the shuffle holds partitions x d(d+1)/2 numbers.
+    """
+    import numpy as np
+    import pandas as pd
+
+    def partial(batches):
+        acc = None
+        for b in batches:
+            if len(b) == 0:
+                continue
+            x = np.stack(b["_x"].to_numpy())
+            g = x.T @ x
+            acc = g if acc is None else acc + g
+        if acc is not None:
+            i, j = np.triu_indices(acc.shape[0])
+            yield pd.DataFrame({"i": i.astype("int32"), "j": j.astype("int32"), "dot": acc[i, j]})
+
+    parts = df.select(F.col(vec).alias("_x")).mapInPandas(partial, "i int, j int, dot double")
+    return parts.groupBy("i", "j").agg(F.sum("dot").alias("dot"))
 
 
 def cosine_from_gram(g: DataFrame) -> DataFrame:

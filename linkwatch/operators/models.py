@@ -37,14 +37,17 @@ def lloyd_kmeans(
     A centre without rows stays where it is.  Returns the assignments (column
     ``cluster``) for the final centres, and the centres.
     """
+    from pyspark.ml.stat import Summarizer
+
     centres = [list(map(float, c)) for c in initial]
     dim = len(centres[0])
+    vectors = df.select(F.col(vec), array_to_vector(F.col(vec)).alias("_fv"))
     for _ in range(max_rounds):
-        assigned = df.select(nearest_centre(F.col(vec), centres).alias("cluster"), F.posexplode(vec).alias("i", "x"))
-        means = assigned.groupBy("cluster", "i").agg(F.avg("x").alias("m")).collect()
+        assigned = vectors.select(nearest_centre(F.col(vec), centres).alias("cluster"), "_fv")
+        means = assigned.groupBy("cluster").agg(Summarizer.mean(F.col("_fv")).alias("m")).collect()
         new = [list(c) for c in centres]
         for r in means:
-            new[r.cluster][r.i] = r.m
+            new[r.cluster] = r.m.toArray().tolist()
         shift = sum((a - b) ** 2 for c0, c1 in zip(centres, new) for a, b in zip(c0, c1))
         centres = new
         if shift <= converge_dist:
@@ -55,17 +58,15 @@ def lloyd_kmeans(
 
 def logistic_gradient_descent(df: DataFrame, vec: str, y: str, iterations: int, dim: int) -> list[float]:
     """w -= sum((1 / (1 + exp(-y w.x)) - 1) * y * x), step 1, zero start, no intercept."""
+    from pyspark.ml.stat import Summarizer
+
     w = [0.0] * dim
     for _ in range(iterations):
         wl = F.array(*[F.lit(x) for x in w])
         margin = F.aggregate(F.zip_with(F.col(vec), wl, lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
         scale = (1 / (1 + F.exp(-F.col(y) * margin)) - 1) * F.col(y)
-        grad = df.select(scale.alias("s"), F.posexplode(vec).alias("i", "x")).groupBy("i").agg(
-            F.sum(F.col("s") * F.col("x")).alias("g")
-        ).collect()
-        g = [0.0] * dim
-        for r in grad:
-            g[r.i] = r.g
+        scaled = df.select(array_to_vector(F.transform(F.col(vec), lambda x: x * scale)).alias("_g"))
+        g = scaled.agg(Summarizer.sum(F.col("_g")).alias("g")).first().g.toArray().tolist()
         w = [a - b for a, b in zip(w, g)]
     return w
 
