@@ -50,10 +50,9 @@ def label_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def row_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = read_table(spark, tables_dir, "documents")
-    return rel.zip_with_index(docs.select("doc_id", "text", "lang", "source", "n_chars"), ["doc_id"]).select(
-        "idx", "doc_id"
-    )
+    """Consecutive row numbers of documents in doc_id order (doc_id is unique, so no ties)."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id")
+    return rel.zip_with_index(docs, ["doc_id"]).select("idx", "doc_id")
 
 
 def unmatched_lineitem(spark: SparkSession, tables_dir: str) -> DataFrame:

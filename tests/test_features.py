@@ -143,3 +143,25 @@ def test_chi_square(spark, sf001):
         assert abs(got[f].p_value - chi_square_upper_tail(stat, df)) < 1e-12
     assert sum(r.selected for r in got.values()) == 1
     assert abs(chi_square_upper_tail(3.84145882069412, 1) - 0.05) < 1e-9
+
+
+def test_vector_index_and_quantiles(spark, sf001):
+    li = pq.read_table(sf001 + "/lineitem.parquet").to_pandas()
+    cols = ["l_quantity", "l_discount", "l_tax", "l_linenumber"]
+    exp = {}
+    for d, c in enumerate(cols):
+        vals = sorted(set(li[c].fillna(0).astype(float)))
+        if len(vals) <= 10:
+            order = ([0.0] if 0.0 in vals else []) + [v for v in vals if v != 0.0]
+            exp.update({(d, v): i for i, v in enumerate(order)})
+    got = {(r.dim, r.value): r.category for r in fj.vector_index(spark, sf001).collect()}
+    assert got == exp
+    x = np.sort(li["l_extendedprice"].dropna().to_numpy())
+    n = len(x)
+    rows = sorted(fj.quantile_buckets(spark, sf001).collect(), key=lambda r: r.bucket)
+    s1, s2 = rows[0].upper, rows[1].upper
+    for s, q in ((s1, 1 / 3), (s2, 2 / 3)):
+        lo, hi = np.searchsorted(x, s, "left"), np.searchsorted(x, s, "right")
+        assert lo - 0.001 * n - 1 <= q * n <= hi + 0.001 * n + 1
+    assert sum(r["count"] for r in rows) == n
+    assert rows[0].lower is None and rows[2].upper is None
