@@ -66,14 +66,24 @@ def events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events_from_raw(spark, raw, tables_dir)
 
 
-def connection_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validated, flattened and geolocated events, one per accepted telemetry record."""
-    return events(spark, tables_dir).select(*mon.EVENT_COLUMNS)
+def _write_by_day(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` partitioned by the day of ``kafka_ts`` and return the stored table."""
+    df.withColumn(store.PART, store.part_id_col(F.col("kafka_ts"))).write.mode("overwrite").partitionBy(
+        store.PART
+    ).parquet(path)
+    return spark.read.parquet(path).drop(store.PART)
+
+
+def connection_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validated, flattened and geolocated events, one per accepted telemetry record, written as a table."""
+    path = store.table_path(out_dir or new_work_dir(spark, "events"), "connection_events")
+    return _write_by_day(spark, events(spark, tables_dir).select(*mon.EVENT_COLUMNS), path)
 
 
-def rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantined records with the first rule they break."""
-    return mon.rejected_messages(classified(spark, tables_dir))
+def rejected_messages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Quarantined records with the first rule they break, written as a table."""
+    path = store.table_path(out_dir or new_work_dir(spark, "quarantine"), "rejected_messages")
+    return _write_by_day(spark, mon.rejected_messages(classified(spark, tables_dir)), path)
 
 
 def allow_list_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
