@@ -127,7 +127,7 @@ def linear_regression_ols(spark: SparkSession, tables_dir: str, model_dir: str |
     data = price_rows(spark, tables_dir)
     model = LinearRegression(solver="normal", regParam=0.0, standardization=False).fit(data)
     path = os.path.join(model_dir or new_work_dir(spark, "ols"), "model")
-    model.write().overwrite().save(path)
+    model.write().save(path)
     return _linear_summary(spark, LinearRegressionModel.load(path), data)
 
 
@@ -248,7 +248,7 @@ def text_quality_classifier(spark: SparkSession, tables_dir: str, model_dir: str
     train, test = _split(labelled_documents(spark, tables_dir))
     model = _text_pipeline().fit(train)
     path = os.path.join(model_dir or new_work_dir(spark, "text_model"), "model")
-    model.write().overwrite().save(path)
+    model.write().save(path)
     scored = PipelineModel.load(path).transform(test)
     return md.probabilities(scored).select("doc_id", "label", "prediction", "probability")
 
@@ -288,7 +288,7 @@ def naive_bayes(spark: SparkSession, tables_dir: str, smoothing: float = 1.0, nu
     data = md.to_vector(dense.join(lab, "doc_id").select("doc_id", F.col("quality").cast("double").alias("label"), "v"), "v")
     model = NaiveBayes(smoothing=smoothing, modelType="multinomial").fit(data)
     path = os.path.join(model_dir or new_work_dir(spark, "naive_bayes"), "model")
-    model.write().overwrite().save(path)
+    model.write().save(path)
     model = NaiveBayesModel.load(path)
     pi, theta, classes = model.pi.toArray(), model.theta.toArray(), [int(c) for c in sorted(set(r.label for r in data.select("label").distinct().collect()))]
     rows = [(c, j, float(pi[ci]), float(theta[ci][j])) for ci, c in enumerate(classes) for j in range(num_features)]

@@ -68,7 +68,7 @@ def events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _write_by_day(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Store ``df`` partitioned by the day of ``kafka_ts`` and return the stored table."""
-    df.withColumn(store.PART, store.part_id_col(F.col("kafka_ts"))).write.mode("overwrite").partitionBy(
+    df.withColumn(store.PART, store.part_id_col(F.col("kafka_ts"))).write.mode("errorifexists").partitionBy(
         store.PART
     ).parquet(path)
     return spark.read.parquet(path).drop(store.PART)

@@ -85,7 +85,7 @@ def exact_stratified_sample(
     report, sample = sampling.exact_stratified_sample(
         read_table(spark, tables_dir, LINEITEM), "l_returnflag", fractions or DEFAULT_FRACTIONS, seed
     )
-    sample.write.mode("overwrite").parquet(out_dir or new_work_dir(spark, "exact_sample"))
+    sample.write.mode("errorifexists").parquet(out_dir or new_work_dir(spark, "exact_sample"))
     return report
 
 
