@@ -16,7 +16,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkwatch.operators.vectors import as_doubles
 
 # ASCII white space of Java's \s: space, tab, line feed, vertical tab, form feed, carriage return.
 ASCII_WS = "[ \\t\\n\\x0B\\f\\r]"
