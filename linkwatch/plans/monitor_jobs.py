@@ -8,6 +8,7 @@ folder below the cluster's shared checkpoint folder).
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -147,9 +148,16 @@ def measurement_replay(
     if end is not None:
         raw = raw.where(F.col("kafka_ts") < F.lit(end))
     fine = cut_lineage(mon.minute_counts(events_from_raw(spark, raw, tables_dir)))
-    for name in mon.MEASUREMENTS:
-        store.replace_range(spark, mon.measurement(fine, name), store.table_path(store_dir, name), start, end)
-    store.replace_range(spark, mon.minute_counters(fine), store.table_path(store_dir, "counters"), start, end)
+    outputs = {name: mon.measurement(fine, name) for name in mon.MEASUREMENTS}
+    outputs["counters"] = mon.minute_counters(fine)
+    # Independent writes over one checkpointed aggregate, submitted together.
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        done = [
+            pool.submit(store.replace_range, spark, df, store.table_path(store_dir, name), start, end)
+            for name, df in outputs.items()
+        ]
+        for f in done:
+            f.result()
     return store.read_range(spark, store.table_path(store_dir, "counters"), start, end)
 
 

@@ -25,6 +25,7 @@ state (records redelivered later than that are then counted again).
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,7 +93,8 @@ class MonitorJob:
         accepted = batch.where(F.col("outcome") == "accepted").drop("outcome", "reason", "value")
         events = mon.connection_events(accepted, self.allow, self.ip)
         fine = mon.minute_counts(events).withColumn(HOUR, hour_id(F.col("time")))
-        fine = fine.withColumn(BATCH, F.lit(batch_id).cast("long")).persist()
+        # Clustered by hour and minute: few files per hour partition, and no hour in one task.
+        fine = fine.withColumn(BATCH, F.lit(batch_id).cast("long")).repartition(HOUR, "time").persist()
         self._write(fine, FINE, [HOUR, BATCH])
         hours = [r[0] for r in fine.select(HOUR).distinct().collect()]
         fine.unpersist()
@@ -104,10 +106,16 @@ class MonitorJob:
         """Re-derive all measurements of the given hours from the stored minute counts."""
         stored = self.spark.read.parquet(self.path(FINE)).where(F.col(HOUR).isin(hours))
         fine = stored.groupBy(*mon.FINE_KEYS).agg(F.sum("n").alias("n")).persist()
-        for name in mon.MEASUREMENTS:
-            self._write(mon.measurement(fine, name).withColumn(HOUR, hour_id(F.col("time"))), name, [HOUR])
-        counters = mon.minute_counters(fine).withColumn(HOUR, hour_id(F.col("time")))
-        self._write(counters, COUNTERS, [HOUR])
+        outputs = {name: mon.measurement(fine, name) for name in mon.MEASUREMENTS}
+        outputs[COUNTERS] = mon.minute_counters(fine)
+        # The seven tables are independent jobs over one cached aggregate: submit them together.
+        with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+            done = [
+                pool.submit(self._write, df.withColumn(HOUR, hour_id(F.col("time"))).repartition(HOUR), name, [HOUR])
+                for name, df in outputs.items()
+            ]
+            for f in done:
+                f.result()
         fine.unpersist()
 
     def run(self, raw_stream: DataFrame, checkpoint: str, available_now: bool = True, dedup_horizon: str | None = None):
