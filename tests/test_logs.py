@@ -52,3 +52,8 @@ def test_popular_paths_shape(spark, sf001):
 def test_odd_lines(spark, odd_dir):
     assert_same(lj.access_log_stats(spark, odd_dir), odd_dir, lj.ACCESS_LOG_STATS_SQL)
     assert_same(lj.access_log_parse(spark, odd_dir), odd_dir, lj.ACCESS_LOG_PARSE_SQL)
+
+
+def test_window_queries_on_odd_rows(spark, odd_dir):
+    assert_same(lj.grep_count(spark, odd_dir), odd_dir, lj.GREP_COUNT_SQL)
+    assert_same(lj.host_error_rate_sliding(spark, odd_dir), odd_dir, lj.HOST_ERROR_RATE_SLIDING_SQL)
