@@ -57,30 +57,51 @@ def pagerank(edges: DataFrame, iters: int = 10, reset: float = 0.15) -> DataFram
     return ranks.crossJoin(F.broadcast(total))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Smallest reachable vertex id per vertex (direction ignored), by min-label propagation.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Smallest reachable vertex id per vertex, as ``(vertex, component)``; direction is ignored.
 
-    Adds ``components``, the number of distinct components.
+    Star contraction: each round links every vertex's larger neighbours, then
+    its smaller ones, to the smallest neighbour. The number of rounds grows with
+    the logarithm of the graph's size, not with its diameter; the loop ends only
+    when a round changes nothing.
     """
     links = canonical_edges(edges)
-    und = cut_lineage(links.union(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
-    labels = cut_lineage(
-        und.groupBy(F.col("src").alias("vertex")).agg(F.min("dst").alias("nearest")).select(
-            "vertex", F.least("vertex", "nearest").alias("component")
-        )
+    vertices = links.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct()
+    stars = cut_lineage(
+        links.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
+        .distinct()
     )
-    for _ in range(max_rounds):
-        offers = und.join(labels, und["src"] == labels["vertex"]).groupBy("dst").agg(F.min("component").alias("offer"))
-        new = labels.join(offers, labels["vertex"] == offers["dst"], "left").select(
-            "vertex",
-            F.least("component", F.coalesce("offer", "component")).alias("component"),
-            (F.coalesce(F.col("offer"), F.col("component")) < F.col("component")).alias("changed"),
+    state = _edge_state(stars)
+    while state[0]:
+        both = stars.union(stars.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
+        nearest = both.groupBy("hi").agg(F.min("lo").alias("m")).select("hi", F.least("hi", "m").alias("m"))
+        large = both.where(F.col("lo") > F.col("hi")).join(nearest, "hi").select(
+            F.col("lo").alias("hi"), F.col("m").alias("lo")
+        ).distinct()
+        lowest = large.groupBy("hi").agg(F.min("lo").alias("m"))
+        small = large.join(lowest, "hi").select(
+            F.explode(
+                F.array(F.struct("hi", F.col("m").alias("lo")), F.struct(F.col("lo").alias("hi"), F.col("m").alias("lo")))
+            ).alias("e")
         )
-        new = cut_lineage(new)
-        changed = new.where("changed").limit(1).count()
-        labels = new.select("vertex", "component")
-        if not changed:
+        stars = cut_lineage(small.select("e.hi", "e.lo").where(F.col("hi") != F.col("lo")).distinct())
+        before, state = state, _edge_state(stars)
+        if state == before:
             break
+    return vertices.join(stars, vertices["vertex"] == stars["hi"], "left").select(
+        "vertex", F.coalesce("lo", "vertex").alias("component")
+    )
+
+
+def _edge_state(stars: DataFrame) -> tuple:
+    """Number of edges and an order-free fingerprint of them."""
+    return tuple(stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("hi", "lo").cast("decimal(20,0)"))).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """:func:`component_labels` plus ``components``, the number of distinct components."""
+    labels = cut_lineage(component_labels(edges))
     count = labels.agg(F.count_distinct("component").alias("components"))
     return labels.crossJoin(F.broadcast(count))
 
