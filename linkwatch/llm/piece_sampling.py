@@ -14,9 +14,10 @@ partition and on any retry.
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from linkwatch.llm.hashing import BASE, BYTE_CODES, mix, powers, span_hashes, text_slices
 
 SPACE = "▁"
+NOISE_RANGE = 42.0
 
 
 @dataclass
@@ -39,6 +41,7 @@ class Vocabulary:
     joined: np.ndarray  # [a, b]: some piece holds byte b after byte a
     text: list[bytes]  # bytes of each id
     longest: int
+    pairs: np.ndarray  # [a, b]: place in ``prefixes`` of the two bytes, or -1
 
 
 def load_vocabulary(model_file: str | None = None, flatness: float = 1.0) -> Vocabulary:
@@ -74,7 +77,10 @@ def load_vocabulary(model_file: str | None = None, flatness: float = 1.0) -> Voc
                 joined[body[k - 1], b] = True
         found[h] = i
     keys = np.array(sorted(found), dtype=np.uint64)
-    return Vocabulary(keys, np.array([found[int(k)] for k in keys]), weight, byte_ids, joined, text, longest)
+    two = (BYTE_CODES[:, None] + BYTE_CODES[None, :] * np.uint64(factors[1])).ravel()
+    slot = np.minimum(np.searchsorted(keys, two), len(keys) - 1)
+    pairs = np.where(keys[slot] == two, slot, -1).reshape(256, 256)
+    return Vocabulary(keys, np.array([found[int(k)] for k in keys]), weight, byte_ids, joined, text, longest, pairs)
 
 
 def _uniform(keys: np.ndarray, places: np.ndarray, draw: int) -> np.ndarray:
@@ -85,6 +91,10 @@ def _uniform(keys: np.ndarray, places: np.ndarray, draw: int) -> np.ndarray:
     return ((h >> np.uint64(11)).astype(np.float64) + 0.5) / 2.0**53
 
 
+def _uniform_one(key: int, place: int, draw: int) -> float:
+    return float(_uniform(np.array([key], dtype=np.uint64), np.array([place]), draw)[0])
+
+
 class Lattices:
     """Lattices of distinct spans, as edges sorted by their start, with normalised edge probabilities."""
 
@@ -105,8 +115,12 @@ class Lattices:
             if not len(at):
                 break
             h = h + BYTE_CODES[raw[at + k]] * factors[k]
-            slot = np.minimum(np.searchsorted(v.prefixes, h), len(v.prefixes) - 1)
-            hit = v.prefixes[slot] == h
+            if k == 1:
+                slot = v.pairs[raw[at], raw[at + 1]]
+                hit = slot >= 0
+            else:
+                slot = np.minimum(np.searchsorted(v.prefixes, h), len(v.prefixes) - 1)
+                hit = v.prefixes[slot] == h
             at, h, slot = at[hit], h[hit], slot[hit]
             piece = v.piece[slot]
             whole = piece >= 0
@@ -119,7 +133,7 @@ class Lattices:
         starts = np.concatenate([*starts, spelt]).astype(np.int64)
         stops = np.concatenate([*stops, spelt + 1]).astype(np.int64)
         ids = np.concatenate([*ids, v.byte_ids[raw[spelt]]]).astype(np.int64)
-        order = np.lexsort((stops, starts, ends[starts] - starts))
+        order = np.argsort((ends[starts] - starts << 32) + starts, kind="stable")
         starts, stops, ids = starts[order], stops[order], ids[order]
         # Total weight of all segmentations from a byte to its span's end, nearest to the end first.
         total = np.full(len(raw) + 1, -np.inf)
@@ -134,26 +148,45 @@ class Lattices:
             top = np.maximum.reduceat(score[a:b], node)
             spread = np.exp(score[a:b] - np.repeat(top, np.diff(np.append(node, b - a))))
             total[starts[a:b][node]] = top + np.log(np.add.reduceat(spread, node))
-        order = np.argsort(starts, kind="stable")
+        log_p = score - total[starts]
+        # By start, the likeliest edge first: a draw then seldom looks past it.
+        order = np.argsort(starts - np.maximum(np.exp(log_p) - 1e-9, 0.0))
         self.start, self.stop, self.id, self.last = starts[order], stops[order], ids[order], last[order]
-        self.log_p = score[order] - total[self.start]
+        self.log_p = log_p[order]
         node = np.flatnonzero(np.diff(self.start, prepend=-1))
         size = np.diff(np.append(node, len(self.start)))
         self.first = np.zeros(len(raw) + 1, dtype=np.int64)
         self.first[self.start[node]] = node
         self.size = np.zeros(len(raw) + 1, dtype=np.int64)
         self.size[self.start[node]] = size
-        self.number = np.zeros(len(raw) + 1, dtype=np.int64)
-        self.number[self.start[node]] = np.arange(len(node))
         p = np.exp(self.log_p)
         running = np.cumsum(p)
-        within = running - np.repeat(running[node] - p[node], size) if len(node) else running
-        self.cumulative = np.repeat(np.arange(len(node)), size) + np.minimum(within, 1.0)
+        self.cumulative = running - np.repeat(running[node] - p[node], size) if len(node) else running
+        if len(node):
+            self.cumulative[node + size - 1] = 1.0
 
     def choose(self, at: np.ndarray, u: np.ndarray) -> np.ndarray:
         """An edge out of each byte, drawn by its probability."""
-        edge = np.searchsorted(self.cumulative, self.number[at] + u, side="left")
-        return np.clip(edge, self.first[at], self.first[at] + self.size[at] - 1)
+        edge = self.first[at]
+        ahead = np.flatnonzero(u > self.cumulative[edge])
+        while len(ahead):
+            edge[ahead] += 1
+            ahead = ahead[u[ahead] > self.cumulative[edge[ahead]]]
+        return edge
+
+
+@dataclass
+class Path:
+    """A found segmentation and the steps at which others can still branch off."""
+
+    edge: np.ndarray
+    log_p: float
+    steps: np.ndarray
+    values: np.ndarray
+    before: np.ndarray
+    best: float
+    last_step: int = 0
+    taken: dict = field(default_factory=dict)
 
 
 class Sampler:
@@ -192,84 +225,117 @@ class Sampler:
 
     def segmentations(self, k: int) -> list[list[tuple[np.ndarray, float, float]]]:
         """Up to ``k`` segmentations per text: piece ids, log-probability, log of the inclusion probability."""
-        draws = [self.draw(i) for i in range(k)]
-        cuts = [np.searchsorted(where, self.offs) for where, _ in draws]
+        rows = np.arange(len(self.offs) - 1)
+        where, edge = self.draw(0)
+        cuts = np.searchsorted(where, self.offs)
+        # Perturbed log-probability of the best segmentation of all: a plain Gumbel value.
+        bound = -np.log(-np.log(_uniform(self.row_keys, np.full(len(rows), 2**40), 0)))
+        first = [edge[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
+        paths = [[p] for p in self._frontiers(rows, first, np.zeros(len(rows), np.int64), bound, 1)]
+        going = [r for r in range(len(rows)) if len(first[r])]
+        for number in range(1, k):
+            where, edge = self.draw(number)
+            cuts = np.searchsorted(where, self.offs)
+            branched, free, still = [], [], []
+            for r in going:
+                source = max(paths[r], key=lambda p: p.best)
+                bound[r] = source.best
+                if source.best == -np.inf:
+                    continue
+                head, place = self._branch(r, source, number)
+                tail = cuts[r] + int(np.searchsorted(where[cuts[r] : cuts[r + 1]], place + self.offs[r]))
+                branched.append(np.concatenate((head, edge[tail : cuts[r + 1]])))
+                free.append(source.last_step + 1)
+                still.append(r)
+            going = still
+            index = np.array(going, dtype=np.int64)
+            for r, path in zip(going, self._frontiers(index, branched, np.array(free, np.int64), bound[index], number + 1)):
+                paths[r].append(path)
         out = []
-        for row in range(len(self.offs) - 1):
-            part = [(w[c[row] : c[row + 1]] - self.offs[row], e[c[row] : c[row + 1]]) for (w, e), c in zip(draws, cuts)]
-            out.append(self._search(part, self.row_keys[row : row + 1], k))
+        for r in rows:
+            # The first value left out is the threshold of the inclusion probabilities.
+            limit = max(p.best for p in paths[r])
+            found = []
+            for p in paths[r]:
+                x = p.log_p - limit
+                inclusion = 0.0 if x > 5 else x if x < -30 else math.log(-math.expm1(-math.exp(x)))
+                found.append((self.lattices.id[p.edge], p.log_p, inclusion))
+            out.append(found)
         return out
 
-    def _search(self, draws, key: np.ndarray, k: int):
-        lattices = self.lattices
-        if not len(draws[0][0]):
-            return [(np.zeros(0, np.int64), 0.0, 0.0)]
-        # Perturbed log-probability of the best segmentation of all: a plain Gumbel value.
-        bound = -np.log(-np.log(_uniform(key, np.array([2**40]), 0)[0]))
-        paths = [self._path(*draws[0], 0, bound, key, 1)]
-        for number in range(1, k + 1):
-            best = max(range(len(paths)), key=lambda i: paths[i]["best"])
-            source = paths[best]
-            bound = source["best"]
-            if number == k or bound == -np.inf:
-                break
-            t = int(np.argmax(source["bound"]))
-            taken = source["taken"].setdefault(t, [int(source["edge"][t])])
-            places, edges = list(source["place"][:t]), list(source["edge"][:t])
-            place, at = int(source["place"][t]), int(lattices.start[source["edge"][t]])
-            first, without = True, taken
-            while True:
-                options = np.arange(lattices.first[at], lattices.first[at] + lattices.size[at])
-                p = np.exp(lattices.log_p[options])
-                if first:
-                    p[np.isin(options, without)] = 0.0
-                    first = False
-                total = np.cumsum(p)
-                u = _uniform(key, np.array([place]), number + 1000)[0] * total[-1]
-                edge = int(options[min(int(np.searchsorted(total, u)), len(options) - 1)])
-                places.append(place)
-                edges.append(edge)
-                place += int(lattices.stop[edge] - lattices.start[edge])
-                if lattices.last[edge]:
+    def _branch(self, row: int, source: Path, number: int) -> tuple[np.ndarray, int]:
+        """Leave ``source`` at its best open step; the edges up to the end of that span, and the byte after it."""
+        lattices, key = self.lattices, int(self.row_keys[row])
+        slot = int(np.argmax(source.values))
+        step = source.last_step = int(source.steps[slot])
+        old = int(source.edge[step])
+        node = int(lattices.start[old])
+        taken = source.taken.setdefault(step, [old])
+        edges = source.edge[:step]
+        place = int((lattices.stop[edges] - lattices.start[edges]).sum())
+        at, without, more = node, taken, []
+        while True:
+            begin = int(lattices.first[at])
+            p = np.exp(lattices.log_p[begin : begin + int(lattices.size[at])]).tolist()
+            for e in without:
+                p[e - begin] = 0.0
+            u = _uniform_one(key, place, number + 1000) * sum(p)
+            pick = max(i for i, x in enumerate(p) if x > 0)
+            for i, x in enumerate(p):
+                u -= x
+                if u <= 0 and x > 0:
+                    pick = i
                     break
-                at = int(lattices.stop[edge])
-            tail = int(np.searchsorted(draws[number][0], place))
-            taken.append(edges[t])
-            # What else branches off at this step stays on the frontier, below the value just used.
-            rest = np.setdiff1d(np.arange(lattices.first[lattices.start[edges[t]]], lattices.first[lattices.start[edges[t]]] + lattices.size[lattices.start[edges[t]]]), taken)
-            mass = np.log(np.exp(lattices.log_p[rest]).sum()) if len(rest) else -np.inf
-            source["bound"][t] = self._below(np.array([source["before"][t] + mass]), bound, key, np.array([source["place"][t]]), 2000 + number)[0]
-            source["best"] = float(source["bound"].max())
-            paths.append(
-                self._path(
-                    np.concatenate((places, draws[number][0][tail:])).astype(np.int64),
-                    np.concatenate((edges, draws[number][1][tail:])).astype(np.int64),
-                    t + 1, bound, key, number + 1,
-                )
-            )
-        # ``bound`` is now the first value left out, the threshold of the inclusion probabilities.
-        result = []
-        for path in paths:
-            x = path["log_p"] - bound if bound > -np.inf else np.inf
-            inclusion = 0.0 if x > 5 else (x if x < -30 else float(np.log(-np.expm1(-np.exp(x)))))
-            result.append((lattices.id[path["edge"]], path["log_p"], float(inclusion)))
-        return result
-
-    def _path(self, place, edge, free: int, bound: float, key, number: int) -> dict:
-        """A found segmentation with the perturbed maximum of what branches off at each step from ``free`` on."""
-        log_p = self.lattices.log_p[edge]
-        before = np.concatenate(([0.0], np.cumsum(log_p)))
-        with np.errstate(divide="ignore"):
-            mass = np.where(self.lattices.size[self.lattices.start[edge]] > 1, np.log(np.maximum(-np.expm1(np.minimum(log_p, 0.0)), 0.0)), -np.inf)
-        bounds = self._below(before[:-1] + mass, bound, key, place, 3000 + number)
-        bounds[:free] = -np.inf
-        return {"place": place, "edge": edge, "before": before, "log_p": float(before[-1]), "bound": bounds, "best": float(bounds.max()), "taken": {}}
-
-    @staticmethod
-    def _below(log_mass: np.ndarray, bound: float, key, place, draw: int) -> np.ndarray:
-        """Gumbel values around ``log_mass``, given that they stay below ``bound``."""
-        noise = np.log(-np.log(_uniform(np.broadcast_to(key, place.shape), place, draw)))
-        return np.where(log_mass == -np.inf, -np.inf, -np.logaddexp(-bound, noise - log_mass))
+            if at == node and not more:
+                left = sum(x for i, x in enumerate(p) if i != pick)
+                without = []
+            more.append(begin + pick)
+            place += int(lattices.stop[more[-1]]) - at
+            if lattices.last[more[-1]]:
+                break
+            at = int(lattices.stop[more[-1]])
+        taken.append(more[0])
+        # What else branches off at this step stays open, below the value just used.
+        bound = source.best
+        value = -math.inf
+        if left > 0:
+            noise = math.log(-math.log(_uniform_one(key, step, 2000 + number)))
+            value = -float(np.logaddexp(-bound, noise - float(source.before[slot]) - math.log(left)))
+        source.values[slot] = value
+        source.best = float(source.values.max())
+        return np.concatenate((edges, more)).astype(np.int64), place
+
+    def _frontiers(self, rows: np.ndarray, edges: list[np.ndarray], free: np.ndarray, bound: np.ndarray, number: int) -> list[Path]:
+        """The perturbed maximum of what branches off each text's segmentation, at each step from ``free`` on."""
+        if not edges:
+            return []
+        lattices = self.lattices
+        sizes = np.array([len(e) for e in edges])
+        begin = np.cumsum(sizes) - sizes
+        flat = np.concatenate(edges)
+        of = np.repeat(np.arange(len(edges)), sizes)
+        log_p = np.minimum(lattices.log_p[flat], 0.0)
+        running = np.concatenate(([0.0], np.cumsum(log_p)))
+        before = running[:-1] - running[begin][of]
+        total = running[begin + sizes] - running[begin]
+        step = np.arange(len(flat)) - begin[of]
+        open_ = np.flatnonzero((lattices.size[lattices.start[flat]] > 1) & (step >= free[of]))
+        mass = before[open_] + np.log(np.maximum(-np.expm1(log_p[open_]), 1e-300))
+        # Noise of 53 bits lies within (-4, 38): steps further below the first cannot hold the maximum.
+        group = of[open_]
+        head = np.flatnonzero(np.diff(group, prepend=-1))
+        top = np.full(len(edges), -np.inf)
+        if len(head):
+            top[group[head]] = np.maximum.reduceat(mass, head)
+        near = mass >= top[group] - NOISE_RANGE
+        open_, mass, group = open_[near], mass[near], group[near]
+        noise = np.log(-np.log(_uniform(self.row_keys[rows][group], step[open_], 3000 + number)))
+        values = -np.logaddexp(-bound[group], noise - mass)
+        cuts = np.searchsorted(group, np.arange(len(edges) + 1))
+        return [
+            Path(e, float(t), step[open_[a:b]], values[a:b], before[open_[a:b]], float(values[a:b].max()) if b > a else -np.inf)
+            for e, t, a, b in zip(edges, total, cuts[:-1], cuts[1:])
+        ]
 
 
 def sample_segmentations(
