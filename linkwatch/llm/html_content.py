@@ -116,7 +116,8 @@ def measure(nodes: list[Node], texts: list[tuple[int, str]]) -> list[str]:
             up = nodes[n.parent]
             up.chars += n.chars
             up.linked += n.chars if n.tag == "a" else n.linked
-    return [f"{n.hint}|{min(2, int(3 * n.linked / n.chars)) if n.chars else 3}|{min(4, n.chars.bit_length() // 2)}" for n in nodes]
+    size = lambda n: "-" if _kind(n.tag) == "text" else min(4, n.chars.bit_length() // 2)  # paragraphs may be short anywhere
+    return [f"{n.hint}|{min(2, int(3 * n.linked / n.chars)) if n.chars else 3}|{size(n)}" for n in nodes]
 
 
 def _kind(tag: str) -> str:
