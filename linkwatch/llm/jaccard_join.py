@@ -31,10 +31,11 @@ from pyspark.sql import functions as F
 
 from linkwatch.llm.hashing import mix, shingle_sets
 from linkwatch.operators.graph import component_labels
-from linkwatch.runtime import new_work_dir
+from linkwatch.runtime import checked_broadcast, new_work_dir
 
 SMALL_REGION = 48
 PIVOTS = 4
+FREQUENT_GRAMS = 500_000
 
 
 def _stored(df: DataFrame, label: str) -> DataFrame:
@@ -93,10 +94,16 @@ def _region_pairs(postings: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _of(table: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``table`` whose ``doc_id`` is among the distinct ``ids``; a short list is broadcast, so texts and sets stay put."""
+    return table.join(checked_broadcast(_stored(ids, "ids")), "doc_id", "left_semi")
+
+
 def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``x, y, common, joint``: sizes of intersection and union of each pair's full sets."""
-    x = sets.select(F.col("doc_id").alias("x"), F.col("grams").alias("gx"))
-    y = sets.select(F.col("doc_id").alias("y"), F.col("grams").alias("gy"))
+    pairs = _stored(pairs, "candidates")
+    x = _of(sets, pairs.select(F.col("x").alias("doc_id")).distinct()).select(F.col("doc_id").alias("x"), F.col("grams").alias("gx"))
+    y = _of(sets, pairs.select(F.col("y").alias("doc_id")).distinct()).select(F.col("doc_id").alias("y"), F.col("grams").alias("gy"))
     return pairs.join(x, "x").join(y, "y").select(
         "x", "y", (F.size("gx") + F.size("gy")).alias("total"), F.size(F.array_intersect("gx", "gy")).alias("common")
     ).select("x", "y", "common", (F.col("total") - F.col("common")).alias("joint"))
@@ -136,22 +143,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         table.where("n_shingles > 0").groupBy("s1", "s2", "n_shingles").agg(F.min("doc_id").alias("rep")), "classes"
     )
     first = table.join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
-    postings = first.select(
-        F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), F.posexplode("grams").alias("pos", "gram")
-    )
-    counts = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    shared = _stored(postings.join(counts, "gram"), "regions")
-    small = shared.where(F.col("members") <= SMALL_REGION)
-    large = shared.where(F.col("members") > SMALL_REGION).select("doc").distinct()
-    pairs = _stored(_region_pairs(small, percent).distinct(), "pairs")
-
-    ends = pairs.select(F.explode(F.array("x", "y")).alias("doc_id")).union(large.select(F.col("doc").alias("doc_id")))
-    sets = _stored(
-        shingle_table(docs.join(ends.distinct(), "doc_id", "left_semi"), size, percent, whole=True), "sets"
-    )
-    again = sets.join(large.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi")
-    more, regions = _deal_again(again, percent)
-    pairs = pairs.union(more).distinct()
+    shared = _shared(first.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), F.posexplode("grams").alias("pos", "gram")))
+    pairs = _region_pairs(shared.where(F.col("members") <= SMALL_REGION), percent)
+    again, regions = _deal_again(docs, shared.where(F.col("members") > SMALL_REGION), size, percent)
+    pairs = _stored(pairs.union(again).distinct(), "pairs")
+    ends = pairs.select(F.explode(F.array("x", "y")).alias("doc_id")).union(regions.select(F.col("doc").alias("doc_id")))
+    sets = _stored(shingle_table(_of(docs, ends.distinct()), size, percent, whole=True), "sets")
 
     # One partner for each document first: its link settles most of the document's other pairs.
     nearest = pairs.groupBy("y").agg(F.min("x").alias("x")).select("x", "y")
@@ -167,20 +164,56 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     )
 
 
-def _deal_again(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Deal the members of large regions by their rarest n-grams: pairs of small regions, and what stays large."""
-    grams = sets.select(F.col("doc_id").alias("doc"), F.explode("grams").alias("gram"))
-    counts = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("members"))
-    ordered = grams.join(counts, "gram").groupBy("doc").agg(
-        F.sort_array(F.collect_list(F.struct("members", "gram"))).alias("grams")
+def _shared(postings: DataFrame) -> DataFrame:
+    """Postings of n-grams that several documents hold, with the number of these ``members``."""
+    counts = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    return _stored(postings.join(counts, "gram").select("doc", "n", "pos", "gram", "members"), "regions")
+
+
+def _deal_again(docs: DataFrame, large: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Deal the members of large regions by rarer n-grams: pairs of small regions, and what stays large.
+
+    Any common order of n-grams keeps every link. This one puts n-grams known to be frequent
+    last: those of the large regions, and all that are frequent among their members. The list is bounded; an n-gram beyond it counts as rare,
+    which costs time but no link.
+    """
+    spark = docs.sparkSession
+    met = large.select(F.col("doc").alias("doc_id")).distinct()
+    common = shingle_table(_of(docs, met), size, percent, whole=True).select(F.explode("grams").alias("gram")).groupBy("gram").agg(
+        F.count(F.lit(1)).alias("members")
+    ).where(F.col("members") > SMALL_REGION // 4)
+    frequent = common.union(large.select("gram", "members").distinct()).groupBy("gram").agg(F.max("members").alias("members"))
+    listed = frequent.orderBy(F.desc("members"), "gram").limit(FREQUENT_GRAMS).toPandas().sort_values("gram")
+    shared = spark.sparkContext.broadcast(
+        (listed["gram"].to_numpy(dtype=np.int64), listed["members"].to_numpy(dtype=np.int64))
     )
-    n = F.size("grams")
-    prefix = F.slice("grams", 1, n - F.floor((percent * n + 99) / 100).cast("int") + 1)
-    postings = _stored(
-        ordered.select("doc", n.cast("long").alias("n"), F.posexplode(prefix).alias("pos", "g")).select(
-            "doc", "n", "pos", "g.gram", "g.members"
-        ).where("members > 1"),
-        "regions",
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams, members = shared.value
+        for batch in batches:
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            doc, count, place, gram = [], [], [], []
+            for i, s in zip(ids, shingle_sets(batch.column(1), size)):
+                if not len(s):
+                    continue
+                s = s.view(np.int64)
+                slot = np.minimum(np.searchsorted(grams, s), max(len(grams) - 1, 0))
+                often = np.where(grams[slot] == s, members[slot], 0) if len(grams) else np.zeros(len(s), np.int64)
+                k = len(s) - int(_needed(len(s), percent)) + 1
+                kept = s[np.lexsort((s, often))[:k]]
+                doc.append(np.full(k, i))
+                count.append(np.full(k, len(s)))
+                place.append(np.arange(k))
+                gram.append(kept)
+            if doc:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(x).astype(np.int64)) for x in (doc, count, place, gram)], ["doc", "n", "pos", "gram"]
+                )
+
+    postings = _shared(
+        _of(docs, met).select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+            run, "doc long, n long, pos long, gram long"
+        )
     )
     return (
         _region_pairs(postings.where(F.col("members") <= SMALL_REGION), percent),
