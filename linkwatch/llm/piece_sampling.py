@@ -194,7 +194,7 @@ class Sampler:
 
     def __init__(self, raw: np.ndarray, offs: np.ndarray, keys: np.ndarray, vocabulary: Vocabulary) -> None:
         cut = np.ones(len(raw) + 1, dtype=bool)
-        cut[1:-1] = ~vocabulary.joined[raw[:-1], raw[1:]]
+        cut[1:-1] = ~vocabulary.joined[raw[:-1], raw[1:]] & ((raw[1:] & 0xC0) != 0x80)  # never inside a character
         cut[offs] = True
         edges = np.flatnonzero(cut)
         self.begin, end = edges[:-1], edges[1:]
