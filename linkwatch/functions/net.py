@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 MAX_IPV4 = 4294967295
 
 _OCTET = "([0-9]{1,3})"
-IPV4_PATTERN = f"^{_OCTET}\\.{_OCTET}\\.{_OCTET}\\.{_OCTET}$"
+IPV4_PATTERN = f"^{_OCTET}\\.{_OCTET}\\.{_OCTET}\\.{_OCTET}\\z"
 
 
 def ipv4_to_long(col: Column) -> Column:

@@ -29,7 +29,9 @@ DEFAULT_STOP_WORDS = [
 
 def tokenize(text: Column) -> Column:
     """Lower-case and split at every ASCII white-space character; trailing empty tokens dropped."""
-    return F.split(F.lower(text), ASCII_WS, 0)
+    stripped = F.regexp_replace(F.lower(text), f"(?:{ASCII_WS})+\\z", "")
+    # An empty text is one empty token; a text of white space alone has none.
+    return F.when((stripped == "") & (text != ""), F.array().cast("array<string>")).otherwise(F.split(stripped, ASCII_WS, -1))
 
 
 def regex_tokens(text: Column) -> Column:
@@ -51,18 +53,23 @@ def ngrams(tokens: Column, n: int = 2) -> Column:
     return F.when(tokens.isNull(), F.lit(None)).when(count < 0, F.array().cast("array<string>")).otherwise(grams)
 
 
-def hashed_term_index(token: Column, num_features: int) -> Column:
-    """MurmurHash3 (x86, 32-bit, seed 42) of the token's UTF-8 bytes modulo ``num_features``."""
-    return F.pmod(F.hash(token), F.lit(num_features))
+def hashed_counts(docs: DataFrame, id_col: str, tokens_col: str, num_features: int) -> DataFrame:
+    """``id, index, tf``: term counts by MurmurHash3 (x86, 32-bit, seed 42) of the UTF-8 bytes modulo ``num_features``."""
+    from pyspark.ml.feature import HashingTF
+
+    hashed = HashingTF(numFeatures=num_features, inputCol=tokens_col, outputCol="_tf").transform(
+        docs.where(F.col(tokens_col).isNotNull()).select(id_col, tokens_col)
+    )
+    entries = F.unwrap_udt("_tf")
+    return hashed.select(id_col, F.explode(F.arrays_zip(entries["indices"].alias("i"), entries["values"].alias("v"))).alias("e")).select(
+        id_col, F.col("e.i").alias("index"), F.col("e.v").alias("tf")
+    )
 
 
 def tf_idf(docs: DataFrame, id_col: str, tokens_col: str, num_features: int) -> DataFrame:
     """``doc, index, tf, tfidf`` with idf = ln((m + 1) / (df + 1)), m the documents with tokens."""
     m = docs.where(F.col(tokens_col).isNotNull()).agg(F.count(F.lit(1)).alias("_m"))
-    terms = docs.select(id_col, F.explode(tokens_col).alias("_t")).select(
-        id_col, hashed_term_index(F.col("_t"), num_features).cast("int").alias("index")
-    )
-    tf = terms.groupBy(id_col, "index").agg(F.count(F.lit(1)).cast("double").alias("tf"))
+    tf = hashed_counts(docs, id_col, tokens_col, num_features)
     df = tf.groupBy("index").agg(F.count(F.lit(1)).alias("_df"))
     idf = df.crossJoin(F.broadcast(m)).select(
         "index", F.log((F.col("_m") + 1) / (F.col("_df") + 1)).alias("_idf")

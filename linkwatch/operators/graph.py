@@ -2,8 +2,8 @@
 
 Every round is a join plus an aggregation; the state of each round is
 checkpointed to the shared folder so lineage stays short and a lost
-executor never forces a replay of earlier rounds.  Loops stop on a round
-limit or when nothing changes (one small count per round on the driver).
+executor never forces a replay of earlier rounds.  Loops stop after the
+asked rounds or when nothing changes (one small count per round on the driver).
 """
 
 from __future__ import annotations
@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 
 from linkwatch.runtime import cut_lineage
 
-MAX_ROUNDS = 1000
-
-
 def canonical_edges(edges: DataFrame) -> DataFrame:
     """Distinct directed edges with non-null ends."""
     return edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
@@ -142,12 +139,12 @@ def triangle_count(edges: DataFrame) -> DataFrame:
     return counts.crossJoin(F.broadcast(total))
 
 
-def transitive_closure(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def transitive_closure(edges: DataFrame) -> DataFrame:
     """All (src, dst) joined by a directed path of one or more edges (semi-naive iteration)."""
     links = cut_lineage(canonical_edges(edges))
     closure = links
     delta = links
-    for _ in range(max_rounds):
+    while True:
         step = delta.join(links.select(F.col("src").alias("_m"), F.col("dst").alias("_d")), delta["dst"] == F.col("_m"))
         found = step.select("src", F.col("_d").alias("dst")).distinct()
         delta = cut_lineage(found.join(closure, ["src", "dst"], "left_anti"))

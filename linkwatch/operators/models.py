@@ -30,7 +30,7 @@ def nearest_centre(v: F.Column, centres: list[list[float]]) -> F.Column:
 
 
 def lloyd_kmeans(
-    df: DataFrame, vec: str, initial: list[list[float]], converge_dist: float, max_rounds: int = 1000
+    df: DataFrame, vec: str, initial: list[list[float]], converge_dist: float
 ) -> tuple[DataFrame, list[list[float]]]:
     """Plain k-means from given initial centres until the summed squared shift is at most ``converge_dist``.
 
@@ -41,8 +41,8 @@ def lloyd_kmeans(
 
     centres = [list(map(float, c)) for c in initial]
     dim = len(centres[0])
-    vectors = df.select(F.col(vec), array_to_vector(F.col(vec)).alias("_fv"))
-    for _ in range(max_rounds):
+    vectors = df.select(F.col(vec), array_to_vector(F.col(vec)).alias("_fv")).persist()
+    while True:
         assigned = vectors.select(nearest_centre(F.col(vec), centres).alias("cluster"), "_fv")
         means = assigned.groupBy("cluster").agg(Summarizer.mean(F.col("_fv")).alias("m")).collect()
         new = [list(c) for c in centres]
@@ -52,6 +52,7 @@ def lloyd_kmeans(
         centres = new
         if shift <= converge_dist:
             break
+    vectors.unpersist()
     assert all(len(c) == dim for c in centres)
     return df.withColumn("cluster", nearest_centre(F.col(vec), centres)), centres
 

@@ -84,7 +84,7 @@ def total_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
 def sort_ints(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Every 64-bit integer token (split on single spaces), globally ordered, with its position."""
     tokens = docs.select(F.explode(F.split(F.col(text_col), " ", -1)).alias("tok"))
-    ints = tokens.where(F.col("tok").rlike("^-?[0-9]+$")).select(F.col("tok").try_cast("long").alias("value"))
+    ints = tokens.where(F.col("tok").rlike(r"^-?[0-9]+\z")).select(F.col("tok").try_cast("long").alias("value"))
     ints = ints.where(F.col("value").isNotNull())
     return zip_with_index(ints, ["value"], "pos").select("pos", "value")
 

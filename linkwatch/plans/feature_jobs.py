@@ -160,7 +160,7 @@ def chi_sq_select(spark: SparkSession, tables_dir: str, top: int = 1) -> DataFra
     li = read_table(spark, tables_dir, "lineitem").where(F.col("l_returnflag").isNotNull())
     feats = ["l_linenumber", "l_tax", "l_discount"]
     cells = li.select(
-        "l_returnflag", F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("string").alias("value")) for f in feats])).alias("c")
+        "l_returnflag", F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.coalesce(F.col(f).cast("string"), F.lit("(null)")).alias("value")) for f in feats])).alias("c")
     ).groupBy("c.feature", "c.value", "l_returnflag").agg(F.count(F.lit(1)).alias("o"))
     rows = cells.groupBy("feature", "value").agg(F.sum("o").alias("r"))
     cols = cells.groupBy("feature", "l_returnflag").agg(F.sum("o").alias("k"))

@@ -133,7 +133,12 @@ def linear_regression_ols(spark: SparkSession, tables_dir: str, model_dir: str |
 
 def linear_regression_elastic(spark: SparkSession, tables_dir: str, reg: float = 0.3, alpha: float = 0.8) -> DataFrame:
     data = price_rows(spark, tables_dir)
-    model = LinearRegression(regParam=reg, elasticNetParam=alpha, standardization=True, maxIter=200, tol=1e-9).fit(data)
+    # Spark divides the squared penalty by the label's deviation; both parts are set so that it drops out.
+    deviation = data.agg(F.stddev("label")).first()[0] or 1.0
+    both = reg * alpha + reg * (1 - alpha) * deviation
+    model = LinearRegression(
+        regParam=both, elasticNetParam=reg * alpha / both if both else 0.0, standardization=True, maxIter=200, tol=1e-9
+    ).fit(data)
     return _linear_summary(spark, model, data)
 
 
@@ -285,7 +290,10 @@ def naive_bayes(spark: SparkSession, tables_dir: str, smoothing: float = 1.0, nu
     tf = ft.tf_idf(docs, "doc_id", "tokens", num_features)
     dense = md.dense_from_sparse_rows(tf, "doc_id", "index", "tf", num_features)
     lab = read_table(spark, tables_dir, "labels").where(F.col("quality").isNotNull())
-    data = md.to_vector(dense.join(lab, "doc_id").select("doc_id", F.col("quality").cast("double").alias("label"), "v"), "v")
+    # A labelled document without text counts with no terms.
+    none = F.array(*[F.lit(0.0)] * num_features)
+    joined = docs.select("doc_id").join(lab, "doc_id").join(dense, "doc_id", "left")
+    data = md.to_vector(joined.select("doc_id", F.col("quality").cast("double").alias("label"), F.coalesce("v", none).alias("v")), "v")
     model = NaiveBayes(smoothing=smoothing, modelType="multinomial").fit(data)
     path = os.path.join(model_dir or new_work_dir(spark, "naive_bayes"), "model")
     model.write().save(path)
@@ -295,21 +303,19 @@ def naive_bayes(spark: SparkSession, tables_dir: str, smoothing: float = 1.0, nu
     return spark.createDataFrame(rows, "class int, feature int, log_prior double, log_theta double")
 
 
-def word2vec_vectors(spark: SparkSession, tables_dir: str, size: int = 16, min_count: int = 5, word: str = "the") -> DataFrame:
+def word2vec_vectors(spark: SparkSession, tables_dir: str, size: int = 16, min_count: int = 1, word: str = "the") -> DataFrame:
     """Word vectors averaged into document vectors; the nearest words to ``word`` ride along."""
     docs = read_table(spark, tables_dir, "documents").where(F.col("text").isNotNull()).select(
         "doc_id", ft.tokenize(F.col("text")).alias("tokens")
     )
     model = Word2Vec(vectorSize=size, minCount=min_count, inputCol="tokens", outputCol="vec", seed=SEED, maxIter=1).fit(docs)
-    try:
-        near = [r.word for r in model.findSynonyms(word, 5).collect()]
-    except Exception:
-        near = []
+    known = not model.getVectors().where(F.col("word") == word).isEmpty()
+    near = [r.word for r in model.findSynonyms(word, 5).collect()] if known else []
     out = model.transform(docs).select("doc_id", vector_to_array("vec").alias("vector"))
     return out.withColumn("synonyms_of_query", F.array(*[F.lit(w) for w in near]).cast("array<string>"))
 
 
-def lda_topics(spark: SparkSession, tables_dir: str, k: int = 5, vocab: int = 500, optimizer: str = "online") -> DataFrame:
+def lda_topics(spark: SparkSession, tables_dir: str, k: int = 5, vocab: int = 1 << 18, optimizer: str = "online") -> DataFrame:
     """Topics after tokenising, stop-word removal and counting: top terms per topic, likelihood, perplexity."""
     docs = read_table(spark, tables_dir, "documents").where(F.col("text").isNotNull()).select(
         "doc_id", ft.remove_stop_words(ft.regex_tokens(F.col("text"))).alias("tokens")

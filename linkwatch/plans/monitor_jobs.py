@@ -69,10 +69,11 @@ def events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _write_by_day(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Store ``df`` partitioned by the day of ``kafka_ts`` and return the stored table."""
-    df.withColumn(store.PART, store.part_id_col(F.col("kafka_ts"))).write.mode("errorifexists").partitionBy(
+    parted = df.withColumn(store.PART, store.part_id_col(F.col("kafka_ts")))
+    parted.write.mode("errorifexists").partitionBy(
         store.PART
     ).parquet(path)
-    return spark.read.parquet(path).drop(store.PART)
+    return spark.read.schema(parted.schema).parquet(path).drop(store.PART)
 
 
 def connection_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -144,9 +145,9 @@ def measurement_replay(
     store_dir = store_dir or new_work_dir(spark, "measurements")
     raw = read_table(spark, tables_dir, "telemetry_raw").select(*TELEMETRY_COLUMNS)
     if start is not None:
-        raw = raw.where(F.col("kafka_ts") >= F.lit(start))
+        raw = raw.where(F.col("kafka_ts") >= store.ts_lit(start))
     if end is not None:
-        raw = raw.where(F.col("kafka_ts") < F.lit(end))
+        raw = raw.where(F.col("kafka_ts") < store.ts_lit(end))
     fine = cut_lineage(mon.minute_counts(events_from_raw(spark, raw, tables_dir)))
     outputs = {name: mon.measurement(fine, name) for name in mon.MEASUREMENTS}
     outputs["counters"] = mon.minute_counters(fine)
@@ -188,7 +189,7 @@ def location_history_upsert(
     merged = cut_lineage(upsert(target, fresh.select(*target.columns), keys))
     path = store.table_path(store_dir or new_work_dir(spark, "location_points"), "location_points")
     store.replace_range(spark, merged, path, None, None, time_col="point_time")
-    return spark.read.parquet(path).drop(store.PART)
+    return spark.read.schema(parted.schema).parquet(path).drop(store.PART)
 
 
 def measurement_line_protocol(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -246,8 +247,8 @@ def hourly_ranking(
     """
     points = read_table(spark, tables_dir, "location_points")
     if now is None:
-        latest = points.agg(F.max("point_time")).first()[0]
-        now = latest + dt.timedelta(hours=1)
+        latest = points.agg(F.unix_micros(F.max(F.col("point_time").cast("timestamp")))).first()[0]
+        now = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=latest, hours=1)
     start, end = last_complete_hour(now, zone)
     ranked = rk.both_rankings(
         _sums(spark, tables_dir, country, start, end, hour_anchor_micros(start), points), country, n, floor

@@ -33,7 +33,7 @@ def _part_id(value: dt.datetime) -> int:
     return int(as_utc(value).timestamp() // PART_SECONDS)
 
 
-def _ts_lit(value: dt.datetime) -> F.Column:
+def ts_lit(value: dt.datetime) -> F.Column:
     return F.timestamp_micros(F.lit(round(as_utc(value).timestamp() * 1_000_000)))
 
 
@@ -55,9 +55,9 @@ def read_range(
     """Rows with ``start <= time < end`` (either bound optional), reading only overlapping day partitions."""
     df = spark.read.parquet(path)
     if start is not None:
-        df = df.where((F.col(PART) >= _part_id(start)) & (F.col(time_col) >= _ts_lit(start)))
+        df = df.where((F.col(PART) >= _part_id(start)) & (F.col(time_col) >= ts_lit(start)))
     if end is not None:
-        df = df.where((F.col(PART) <= _part_id(end)) & (F.col(time_col) < _ts_lit(end)))
+        df = df.where((F.col(PART) <= _part_id(end)) & (F.col(time_col) < ts_lit(end)))
     return df.drop(PART)
 
 
@@ -82,9 +82,9 @@ def replace_range(
         hi = _part_id(end) if end is not None else None
         edge = F.lit(False)
         if lo is not None:
-            edge = edge | ((F.col(PART) == lo) & (F.col(time_col) < _ts_lit(start)))
+            edge = edge | ((F.col(PART) == lo) & (F.col(time_col) < ts_lit(start)))
         if hi is not None:
-            edge = edge | ((F.col(PART) == hi) & (F.col(time_col) >= _ts_lit(end)))
+            edge = edge | ((F.col(PART) == hi) & (F.col(time_col) >= ts_lit(end)))
         touched = F.lit(True)
         if lo is not None:
             touched = touched & (F.col(PART) >= lo)
