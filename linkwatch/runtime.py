@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 # Lookups up to this many rows are shipped to every task instead of shuffled.
 BROADCAST_ROW_LIMIT = 2_000_000
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -41,6 +42,23 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(shared_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new folder below the shared one and read it back with a short plan.
+
+    Later steps read the stored rows, so the shuffle files of the write are removed
+    as soon as it ends instead of staying until the driver collects its garbage.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, label)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext.checkpoint`` at the shared folder named by ``spark.checkpoint.dir``."""
     if spark.sparkContext.getCheckpointDir() is None:
