@@ -31,20 +31,13 @@ from pyspark.sql import functions as F
 
 from linkwatch.llm.hashing import mix, shingle_sets
 from linkwatch.operators.graph import component_labels
-from linkwatch.runtime import checked_broadcast, new_work_dir
+from linkwatch.runtime import checked_broadcast, stored
 
 SMALL_REGION = 48
 PIVOTS = 4
 FREQUENT_GRAMS = 500_000
 
 
-def _stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back with a short plan."""
-    path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _lists(parts: list[np.ndarray]) -> pa.Array:
     offsets = np.concatenate(([0], np.cumsum([len(p) for p in parts]))).astype(np.int32)
     values = np.concatenate(parts) if parts else np.zeros(0, np.uint64)
@@ -96,12 +89,12 @@ def _region_pairs(postings: DataFrame, percent: int) -> DataFrame:
 
 def _of(table: DataFrame, ids: DataFrame) -> DataFrame:
     """Rows of ``table`` whose ``doc_id`` is among the distinct ``ids``; a short list is broadcast, so texts and sets stay put."""
-    return table.join(checked_broadcast(_stored(ids, "ids")), "doc_id", "left_semi")
+    return table.join(checked_broadcast(stored(ids, "ids")), "doc_id", "left_semi")
 
 
 def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``x, y, common, joint``: sizes of intersection and union of each pair's full sets."""
-    pairs = _stored(pairs, "candidates")
+    pairs = stored(pairs, "candidates")
     x = _of(sets, pairs.select(F.col("x").alias("doc_id")).distinct()).select(F.col("doc_id").alias("x"), F.col("grams").alias("gx"))
     y = _of(sets, pairs.select(F.col("y").alias("doc_id")).distinct()).select(F.col("doc_id").alias("y"), F.col("grams").alias("gy"))
     return pairs.join(x, "x").join(y, "y").select(
@@ -115,7 +108,7 @@ def _linked(measured: DataFrame, percent: int) -> DataFrame:
 
 def _labels(links: DataFrame) -> DataFrame:
     """Component of every document with a link."""
-    return _stored(component_labels(links.select(F.col("x").alias("src"), F.col("y").alias("dst"))), "components")
+    return stored(component_labels(links.select(F.col("x").alias("src"), F.col("y").alias("dst"))), "components")
 
 
 def _crossing(pairs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -138,23 +131,23 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     document id that can be reached over links.
     """
     docs = docs.select("doc_id", "text")
-    table = _stored(shingle_table(docs, size, percent, whole=False), "shingles")
-    classes = _stored(
+    table = stored(shingle_table(docs, size, percent, whole=False), "shingles")
+    classes = stored(
         table.where("n_shingles > 0").groupBy("s1", "s2", "n_shingles").agg(F.min("doc_id").alias("rep")), "classes"
     )
     first = table.join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
     shared = _shared(first.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), F.posexplode("grams").alias("pos", "gram")))
     pairs = _region_pairs(shared.where(F.col("members") <= SMALL_REGION), percent)
     again, regions = _deal_again(docs, shared.where(F.col("members") > SMALL_REGION), size, percent)
-    pairs = _stored(pairs.union(again).distinct(), "pairs")
+    pairs = stored(pairs.union(again).distinct(), "pairs")
     ends = pairs.select(F.explode(F.array("x", "y")).alias("doc_id")).union(regions.select(F.col("doc").alias("doc_id")))
-    sets = _stored(shingle_table(_of(docs, ends.distinct()), size, percent, whole=True), "sets")
+    sets = stored(shingle_table(_of(docs, ends.distinct()), size, percent, whole=True), "sets")
 
     # One partner for each document first: its link settles most of the document's other pairs.
     nearest = pairs.groupBy("y").agg(F.min("x").alias("x")).select("x", "y")
-    links = _stored(_linked(_measured(nearest, sets), percent), "links")
+    links = stored(_linked(_measured(nearest, sets), percent), "links")
     rest = _crossing(pairs.join(nearest, ["x", "y"], "left_anti"), _labels(links))
-    links = _stored(links.union(_linked(_measured(rest, sets), percent)), "links")
+    links = stored(links.union(_linked(_measured(rest, sets), percent)), "links")
     labels = _pivot_rounds(regions, sets, links, percent)
     members = classes.join(labels, classes["rep"] == labels["vertex"], "left").select(
         "s1", "s2", "n_shingles", F.coalesce("component", "rep").alias("component_id")
@@ -167,7 +160,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 def _shared(postings: DataFrame) -> DataFrame:
     """Postings of n-grams that several documents hold, with the number of these ``members``."""
     counts = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    return _stored(postings.join(counts, "gram").select("doc", "n", "pos", "gram", "members"), "regions")
+    return stored(postings.join(counts, "gram").select("doc", "n", "pos", "gram", "members"), "regions")
 
 
 def _deal_again(docs: DataFrame, large: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
@@ -242,8 +235,8 @@ def _pivot_rounds(regions: DataFrame, sets: DataFrame, links: DataFrame, percent
         pairs = b.join(
             a, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.place") < F.col("b.place")) & near & _possible(percent)
         ).select(F.least("a.doc", "b.doc").alias("x"), F.greatest("a.doc", "b.doc").alias("y")).distinct()
-        measured = _stored(_measured(_crossing(pairs, labels), sets), "distances")
-        links = _stored(links.union(_linked(measured, percent)), "links")
+        measured = stored(_measured(_crossing(pairs, labels), sets), "distances")
+        links = stored(links.union(_linked(measured, percent)), "links")
         labels = _labels(links)
 
         first = ranked.where("place = 1").select("gram", F.col("doc").alias("pivot"))
@@ -259,6 +252,6 @@ def _pivot_rounds(regions: DataFrame, sets: DataFrame, links: DataFrame, percent
             F.min("c").alias("c1"), F.max("c").alias("c2"), F.min("n").alias("least_n")
         ).where("c1 < c2")
         within = F.col("n") - F.col("pos") >= percent * (F.col("n") + F.col("least_n")) / (100.0 + percent) - 1e-9
-        regions = _stored(left.join(open_regions, "gram").where(within).select(regions.columns), "regions")
+        regions = stored(left.join(open_regions, "gram").where(within).select(regions.columns), "regions")
         pivots *= 4
     return labels

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from linkwatch.llm.hashing import _BASE_INVERSE, BYTE_CODES, mix, powers, span_hashes, text_slices
 from linkwatch.llm.suffix_sort import sort_suffixes
-from linkwatch.runtime import new_work_dir
+from linkwatch.runtime import stored
 
 ANCHOR = 16
 BUCKET_BYTES = 16_000_000
@@ -34,12 +34,6 @@ RUNS = "bucket int, s binary, k1 binary, k2 binary, doc binary, run binary"
 _SHIFT = np.int64(256)
 
 
-def _stored(df: DataFrame, label: str) -> DataFrame:
-    path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     have = 1
     while have * 2 <= width:
@@ -222,7 +216,7 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = int(size // BUCKET_BYTES) + 12
-    found = _stored(
+    found = stored(
         docs.mapInArrow(_deal(length, buckets), RUNS)
         .groupBy("bucket")
         .applyInArrow(_classify, "doc_id long, runs array<long>, open_runs array<long>"),
