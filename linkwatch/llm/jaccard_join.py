@@ -171,18 +171,20 @@ def _deal_again(docs: DataFrame, large: DataFrame, size: int, percent: int) -> t
     which costs time but no link.
     """
     spark = docs.sparkSession
-    met = large.select(F.col("doc").alias("doc_id")).distinct()
-    common = shingle_table(_of(docs, met), size, percent, whole=True).select(F.explode("grams").alias("gram")).groupBy("gram").agg(
+    members = _of(docs, large.select(F.col("doc").alias("doc_id")).distinct())
+    common = shingle_table(members, size, percent, whole=True).select(F.explode("grams").alias("gram")).groupBy("gram").agg(
         F.count(F.lit(1)).alias("members")
     ).where(F.col("members") > SMALL_REGION // 4)
-    frequent = common.union(large.select("gram", "members").distinct()).groupBy("gram").agg(F.max("members").alias("members"))
+    frequent = stored(common, "frequent").union(large.select("gram", "members").distinct()).groupBy("gram").agg(
+        F.max("members").alias("members")
+    )
     listed = frequent.orderBy(F.desc("members"), "gram").limit(FREQUENT_GRAMS).toPandas().sort_values("gram")
     shared = spark.sparkContext.broadcast(
         (listed["gram"].to_numpy(dtype=np.int64), listed["members"].to_numpy(dtype=np.int64))
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, members = shared.value
+        grams, counts = shared.value
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             doc, count, place, gram = [], [], [], []
@@ -191,7 +193,7 @@ def _deal_again(docs: DataFrame, large: DataFrame, size: int, percent: int) -> t
                     continue
                 s = s.view(np.int64)
                 slot = np.minimum(np.searchsorted(grams, s), max(len(grams) - 1, 0))
-                often = np.where(grams[slot] == s, members[slot], 0) if len(grams) else np.zeros(len(s), np.int64)
+                often = np.where(grams[slot] == s, counts[slot], 0) if len(grams) else np.zeros(len(s), np.int64)
                 k = len(s) - int(_needed(len(s), percent)) + 1
                 kept = s[np.lexsort((s, often))[:k]]
                 doc.append(np.full(k, i))
@@ -204,7 +206,7 @@ def _deal_again(docs: DataFrame, large: DataFrame, size: int, percent: int) -> t
                 )
 
     postings = _shared(
-        _of(docs, met).select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+        members.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
             run, "doc long, n long, pos long, gram long"
         )
     )
