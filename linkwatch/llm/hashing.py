@@ -7,6 +7,7 @@ document is never cut: a slice holds at least one whole text.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,11 +38,25 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 def powers(n: int, base: int = BASE) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64."""
+    if n <= SLICE_BYTES + 1:
+        return _slice_powers(base)[:n]
+    return _powers(n, base)
+
+
+def _powers(n: int, base: int) -> np.ndarray:
     out = np.full(n, base, dtype=np.uint64)
     out[:1] = 1
     return np.cumprod(out, dtype=np.uint64)
 
 
+@functools.lru_cache(maxsize=4)
+def _slice_powers(base: int) -> np.ndarray:
+    """Powers for any slice of the usual size, computed once in a process."""
+    out = _powers(SLICE_BYTES + 1, base)
+    out.flags.writeable = False
+    return out
+
+
 def text_slices(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, bytes, row offsets) for runs of whole texts; a null is an empty text."""
     if isinstance(column, pa.ChunkedArray):
@@ -110,11 +125,10 @@ def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
         starts, ends, rows = words(raw, offs)
         n_rows = len(offs) - 1
         hashes, of = window_hashes(span_hashes(raw, starts, ends, lower=True), rows, n_rows, size)
-        order = np.lexsort((hashes, of))
-        hashes, of = hashes[order], of[order]
-        new = np.ones(len(hashes), dtype=bool)
-        new[1:] = (hashes[1:] != hashes[:-1]) | (of[1:] != of[:-1])
-        hashes, of = hashes[new], of[new]
-        cuts = np.searchsorted(of, np.arange(n_rows + 1))
+        order = np.argsort(of, kind="stable")  # nearly sorted already
+        hashes, cuts = hashes[order], np.searchsorted(of[order], np.arange(n_rows + 1))
         for i in range(n_rows):
-            yield hashes[cuts[i] : cuts[i + 1]]
+            own = np.sort(hashes[cuts[i] : cuts[i + 1]])
+            new = np.ones(len(own), dtype=bool)
+            np.not_equal(own[1:], own[:-1], out=new[1:])
+            yield own[new]
