@@ -159,7 +159,7 @@ def measurement_replay(
         ]
         for f in done:
             f.result()
-    return store.read_range(spark, store.table_path(store_dir, "counters"), start, end)
+    return store.read_range(spark, store.table_path(store_dir, "counters"), start, end, columns=outputs["counters"])
 
 
 # --- stored location history ------------------------------------------------
@@ -177,19 +177,21 @@ def location_history_upsert(
 ) -> DataFrame:
     """Merge freshly computed per-minute location points into the stored history and store it.
 
-    A fresh point replaces a stored one with the same time and tags.  The
-    merged table is materialised before it is written to a new location, so
-    the old history stays readable until the new one is complete.
+    A fresh point replaces a stored one with the same time and tags.  The history
+    is the table in ``store_dir`` once it exists, and ``location_points`` before.
+    The merged table is materialised before any stored partition is replaced.
     """
     from linkwatch.operators.relational import upsert
 
+    path = store.table_path(store_dir or new_work_dir(spark, "location_points"), "location_points")
     target = rk.distinct_points(read_table(spark, tables_dir, "location_points"))
+    if store.exists(spark, path):
+        target = store.read_range(spark, path, time_col="point_time").select(*target.columns)
     fresh = location_info(spark, tables_dir).withColumnRenamed("time", "point_time")
     keys = ["point_time", *rk.POINT_TAGS]
     merged = cut_lineage(upsert(target, fresh.select(*target.columns), keys))
-    path = store.table_path(store_dir or new_work_dir(spark, "location_points"), "location_points")
     store.replace_range(spark, merged, path, None, None, time_col="point_time")
-    return spark.read.schema(parted.schema).parquet(path).drop(store.PART)
+    return store.read_range(spark, path, time_col="point_time", columns=merged)
 
 
 def measurement_line_protocol(spark: SparkSession, tables_dir: str) -> DataFrame:

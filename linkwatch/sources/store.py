@@ -5,7 +5,8 @@ Rows carry a ``time`` (or ``point_time``) column; files are partitioned by
 it needs and a rewrite of a time range touches only those day partitions.
 Writes use dynamic partition overwrite: re-running a job for the same range
 replaces its partitions, never appends duplicates, and other partitions stay
-as they are.  A rewrite is staged through a checkpoint first, so a failed or
+as they are.  A day left without rows keeps one row of nulls, which reads skip:
+dynamic overwrite cannot empty a partition.  A rewrite is staged through a checkpoint first, so a failed or
 interrupted job leaves the previous files readable.
 """
 
@@ -51,9 +52,14 @@ def read_range(
     start: dt.datetime | None = None,
     end: dt.datetime | None = None,
     time_col: str = "time",
+    columns: DataFrame | None = None,
 ) -> DataFrame:
-    """Rows with ``start <= time < end`` (either bound optional), reading only overlapping day partitions."""
-    df = spark.read.parquet(path)
+    """Rows with ``start <= time < end`` (either bound optional), reading only overlapping day partitions.
+
+    ``columns`` is a DataFrame with the table's columns; with it, a table without any row can be read.
+    """
+    reader = spark.read if columns is None else spark.read.schema(columns.withColumn(PART, part_id_col(F.col(time_col))).schema)
+    df = reader.parquet(path).where(F.col(time_col).isNotNull() | F.col(PART).isNull())
     if start is not None:
         df = df.where((F.col(PART) >= _part_id(start)) & (F.col(time_col) >= ts_lit(start)))
     if end is not None:
@@ -72,26 +78,22 @@ def replace_range(
     """Replace the rows of ``[start, end)`` in the table at ``path`` by ``fresh``.
 
     Rows of the touched day partitions that lie outside the range are kept,
-    so ranges need not be day-aligned.  Without bounds, the days present in
-    ``fresh`` are replaced whole.
+    so ranges need not be day-aligned.  Without bounds, the whole table is replaced.
     """
     out = fresh.withColumn(PART, part_id_col(F.col(time_col)))
-    if exists(spark, path) and (start is not None or end is not None):
+    if exists(spark, path):
         old = spark.read.parquet(path)
-        lo = _part_id(start) if start is not None else None
-        hi = _part_id(end) if end is not None else None
-        edge = F.lit(False)
-        if lo is not None:
-            edge = edge | ((F.col(PART) == lo) & (F.col(time_col) < ts_lit(start)))
-        if hi is not None:
-            edge = edge | ((F.col(PART) == hi) & (F.col(time_col) >= ts_lit(end)))
-        touched = F.lit(True)
-        if lo is not None:
-            touched = touched & (F.col(PART) >= lo)
-        if hi is not None:
-            touched = touched & (F.col(PART) <= hi)
-        keep = old.where(touched & edge).select(*out.columns)
-        out = cut_lineage(out.unionByName(keep))
+        touched, edge = F.lit(True), F.lit(False)
+        if start is not None:
+            touched = touched & (F.col(PART) >= _part_id(start))
+            edge = edge | (F.col(time_col) < ts_lit(start))
+        if end is not None:
+            touched = touched & (F.col(PART) <= _part_id(end))
+            edge = edge | (F.col(time_col) >= ts_lit(end))
+        out = cut_lineage(out.unionByName(old.where(touched & edge).select(*out.columns)))
+        emptied = old.where(touched).select(PART).distinct().join(out.select(PART).distinct(), PART, "left_anti")
+        blank = [F.lit(None).cast(f.dataType).alias(f.name) for f in out.schema if f.name != PART]
+        out = out.unionByName(cut_lineage(emptied.select(PART, *blank)))
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
