@@ -36,6 +36,7 @@ from linkwatch.runtime import checked_broadcast, stored
 SMALL_REGION = 48
 PIVOTS = 4
 FREQUENT_GRAMS = 500_000
+PARTS = 4
 
 
 def _lists(parts: list[np.ndarray]) -> pa.Array:
@@ -92,14 +93,44 @@ def _of(table: DataFrame, ids: DataFrame) -> DataFrame:
     return table.join(checked_broadcast(stored(ids, "ids")), "doc_id", "left_semi")
 
 
-def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``x, y, common, joint``: sizes of intersection and union of each pair's full sets."""
-    pairs = stored(pairs, "candidates")
-    x = _of(sets, pairs.select(F.col("x").alias("doc_id")).distinct()).select(F.col("doc_id").alias("x"), F.col("grams").alias("gx"))
-    y = _of(sets, pairs.select(F.col("y").alias("doc_id")).distinct()).select(F.col("doc_id").alias("y"), F.col("grams").alias("gy"))
-    return pairs.join(x, "x").join(y, "y").select(
-        "x", "y", (F.size("gx") + F.size("gy")).alias("total"), F.size(F.array_intersect("gx", "gy")).alias("common")
-    ).select("x", "y", "common", (F.col("total") - F.col("common")).alias("joint"))
+def _set_parts(docs: DataFrame, size: int) -> DataFrame:
+    """``doc_id, n_shingles`` and the whole set in ``PARTS`` columns, each with one range of hash values."""
+    bounds = np.arange(1, PARTS, dtype=np.uint64) * np.uint64(2**64 // PARTS)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cut = [np.split(s, np.searchsorted(s, bounds)) for s in shingle_sets(batch.column(1), size)]
+            counts = pa.array([sum(map(len, parts)) for parts in cut], pa.int64())
+            columns = [_lists([parts[k] for parts in cut]) for k in range(PARTS)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), counts, *columns], names)
+
+    names = ["doc_id", "n_shingles", *(f"part{k}" for k in range(PARTS))]
+    schema = "doc_id long, n_shingles long, " + ", ".join(f"part{k} array<long>" for k in range(PARTS))
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
+
+
+def _measured(pairs: DataFrame, sets: DataFrame, percent: int = 0) -> DataFrame:
+    """``x, y, common, joint``: sizes of intersection and union of each pair's full sets.
+
+    One range of hash values is compared at a time, so only a part of the sets is
+    ever shuffled. Pairs that can no longer reach ``percent`` similarity, even if all
+    that remains of the smaller set is common, are left out.
+    """
+    zero = F.lit(0).cast("long")
+    pairs = stored(pairs.select("x", "y", zero.alias("common"), zero.alias("seen_x"), zero.alias("seen_y")), "candidates")
+    x = _of(sets, pairs.select(F.col("x").alias("doc_id")).distinct())
+    y = _of(sets, pairs.select(F.col("y").alias("doc_id")).distinct())
+    most = F.col("common") + F.least(F.col("nx") - F.col("seen_x"), F.col("ny") - F.col("seen_y"))
+    for k in range(PARTS):
+        gx = x.select(F.col("doc_id").alias("x"), F.col("n_shingles").alias("nx"), F.col(f"part{k}").alias("gx"))
+        gy = y.select(F.col("doc_id").alias("y"), F.col("n_shingles").alias("ny"), F.col(f"part{k}").alias("gy"))
+        compared = pairs.select("x", "y", "common", "seen_x", "seen_y").join(gx, "x").join(gy, "y").select(
+            "x", "y", "nx", "ny",
+            (F.col("common") + F.size(F.array_intersect("gx", "gy"))).alias("common"),
+            (F.col("seen_x") + F.size("gx")).alias("seen_x"), (F.col("seen_y") + F.size("gy")).alias("seen_y"),
+        )
+        pairs = stored(compared.where(100 * most >= percent * (F.col("nx") + F.col("ny") - most)), "compared")
+    return pairs.select("x", "y", "common", (F.col("nx") + F.col("ny") - F.col("common")).alias("joint"))
 
 
 def _linked(measured: DataFrame, percent: int) -> DataFrame:
@@ -141,13 +172,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     again, regions = _deal_again(docs, shared.where(F.col("members") > SMALL_REGION), size, percent)
     pairs = stored(pairs.union(again).distinct(), "pairs")
     ends = pairs.select(F.explode(F.array("x", "y")).alias("doc_id")).union(regions.select(F.col("doc").alias("doc_id")))
-    sets = stored(shingle_table(_of(docs, ends.distinct()), size, percent, whole=True), "sets")
+    sets = stored(_set_parts(_of(docs, ends.distinct()), size), "sets")
 
     # One partner for each document first: its link settles most of the document's other pairs.
     nearest = pairs.groupBy("y").agg(F.min("x").alias("x")).select("x", "y")
-    links = stored(_linked(_measured(nearest, sets), percent), "links")
+    links = stored(_linked(_measured(nearest, sets, percent), percent), "links")
     rest = _crossing(pairs.join(nearest, ["x", "y"], "left_anti"), _labels(links))
-    links = stored(links.union(_linked(_measured(rest, sets), percent)), "links")
+    links = stored(links.union(_linked(_measured(rest, sets, percent), percent)), "links")
     labels = _pivot_rounds(regions, sets, links, percent)
     members = classes.join(labels, classes["rep"] == labels["vertex"], "left").select(
         "s1", "s2", "n_shingles", F.coalesce("component", "rep").alias("component_id")
