@@ -30,7 +30,7 @@ def archive_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality counts and verdict of every document."""
-    return quality.judge_quality(read_table(spark, tables_dir, "documents"))
+    return quality.judge_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
 
 
 def sampled_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
