@@ -2,9 +2,10 @@
 
 Texts are reduced to templates: numbers, units after numbers and capitalised words inside
 a sentence become typed placeholders, other words lose case and outer punctuation. Windows
-of template words are joined by hash with those of the benchmark; for each document and
-item the slot values must then map consistently, one value of the document for each value
-of the item, as they do in a copied or re-parameterised question.
+of template words are joined by hash with those of the benchmark. Matches at one distance
+between the places in document and item form a passage; in it the slot values must map
+consistently, one value of the document for each value of the item, as they do in a copied
+or re-parameterised question.
 """
 
 from __future__ import annotations
@@ -137,8 +138,8 @@ def contaminated(
     """One row per document and benchmark item it holds: ``doc_id, item_id, windows, share, consistent_slots``.
 
     ``windows`` counts the item's distinct template windows found in the document, and
-    ``share`` is their part of all the item's windows; pairs under ``min_share`` or with
-    inconsistent slots are not contamination. Windows with fewer than ``literals`` plain
+    ``share`` is their part of all the item's windows; only passages with consistent slots
+    count, and pairs under ``min_share`` are not contamination. Windows with fewer than ``literals`` plain
     words say too little and are not used. An item of fewer than ``size`` words matches only
     a document with just these words. Null and empty texts match nothing; further columns
     are ignored, and repeated items give a row each per ``item_id``.
@@ -152,15 +153,20 @@ def contaminated(
         _windows(size, literals, bits), _SCHEMA
     )
     totals = known.groupBy("item_id").agg(F.count_distinct("window").alias("all_windows"))
-    pairs = found.join(known, "window").groupBy(F.col("id").alias("doc_id"), "item_id").agg(
-        F.count_distinct("window").alias("windows"),
+    passages = found.join(known, "window").groupBy(
+        F.col("id").alias("doc_id"), "item_id", (F.col("place") - F.col("item_place")).alias("shift")
+    ).agg(
+        F.sort_array(F.collect_set("window")).alias("windows"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("slots"),
     )
     values = F.size(F.array_distinct(F.transform("slots", lambda s: s["item_slots"])))
+    pairs = passages.where(F.size("slots") == values).groupBy("doc_id", "item_id").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_set("windows")))).cast("long").alias("windows")
+    )
     return (
         pairs.join(totals, "item_id")
         .withColumn("share", F.col("windows") / F.col("all_windows"))
-        .withColumn("consistent_slots", F.size("slots") == values)
-        .where((F.col("share") >= min_share) & F.col("consistent_slots"))
+        .withColumn("consistent_slots", F.lit(True))
+        .where(F.col("share") >= min_share)
         .select("doc_id", "item_id", "windows", "share", "consistent_slots")
     )
