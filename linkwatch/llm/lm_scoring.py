@@ -3,7 +3,8 @@
 The network predicts each word from the words on both sides of it. A document's score is
 the sum of these conditional log-probabilities. The frequent words of the corpus have a
 number of their own, all others share hashed numbers; a number is a cell of a square grid,
-predicted as row and then column, so that a prediction costs two small softmaxes.
+predicted as row and then column, so that a prediction costs two small softmaxes. A word's
+probability is that of its number times the word's share of the number's occurrences.
 
 Every partition trains on its own documents from a common start; the weights are then
 averaged by the number of positions trained on. Vocabulary counts cover all words.
@@ -18,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkwatch.llm.hashing import span_hashes, text_slices, words
+from linkwatch.llm.hashing import mix, span_hashes, text_slices, words
+from linkwatch.runtime import stored
 
 SIDE = 64
 FREQUENT = 3072
@@ -54,6 +56,14 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("text").cast("string")).mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def word_shares(counts: DataFrame, frequent: DataFrame) -> DataFrame:
+    """``word, log_share``: log of each word's part of the occurrences of its shared number; ``frequent`` words have none."""
+    cell = F.pmod("word", F.lit(EDGE - FREQUENT))  # a power of two, so the sign of the hash does not matter
+    rare = counts.join(F.broadcast(frequent.select("word")), "word", "left_anti").withColumn("cell", cell)
+    cells = rare.groupBy("cell").agg(F.sum("n").alias("cell_n"))
+    return rare.join(F.broadcast(cells), "cell").select("word", F.log(F.col("n") / F.col("cell_n")).alias("log_share"))
+
+
 class Vocabulary:
     """Numbers of words: by rank for frequent ones, by hash for the rest."""
 
@@ -201,26 +211,40 @@ def score_documents(docs: DataFrame, every: int = 8) -> DataFrame:
     ``mean_log_prob`` divides it by ``n_words`` and is null for a text without words, which
     scores 0. Null texts count as empty; columns besides ``doc_id`` and ``text`` are ignored.
     """
-    top = count_words(docs).orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
+    word_counts = stored(count_words(docs), "word-counts")
+    top = word_counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
     vocabulary = Vocabulary(np.array([r["word"] for r in top], dtype=np.int64).view(np.uint64))
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, train(docs, vocabulary, every)))  # fixed size
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, weights = shared.value
         for batch in batches:
-            counts, sums = [], []
-            for _, raw, offs in text_slices(batch.column(1)):
+            keys = batch.column(0).to_numpy()
+            for first, raw, offs in text_slices(batch.column(2)):
                 starts, ends, rows = words(raw, offs)
-                scores = log_probabilities(weights, known.numbers(span_hashes(raw, starts, ends, lower=True)), rows)
-                counts.append(np.bincount(rows, minlength=len(offs) - 1))
-                sums.append(np.bincount(rows, scores, len(offs) - 1))
-            n, total = np.concatenate([*counts, np.zeros(0, np.int64)]), np.concatenate([*sums, np.zeros(0)])
-            mean = total / np.maximum(n, 1)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n, pa.int64()), pa.array(total, pa.float64()), pa.array(mean, pa.float64(), mask=n == 0)],
-                ["doc_id", "n_words", "log_prob", "mean_log_prob"],
-            )
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, n_words long, log_prob double, mean_log_prob double"
+                hashes, size = span_hashes(raw, starts, ends, lower=True), len(offs) - 1
+                ids = known.numbers(hashes)
+                sums = np.bincount(rows, log_probabilities(weights, ids, rows), size)
+                rare = np.flatnonzero(ids >= FREQUENT)
+                key = keys[first : first + size]
+                # A text's own line has no word to look up; a hash of its key spreads these lines over the join.
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.concatenate((key, key[rows[rare]]))),
+                        pa.concat_arrays([batch.column(1).slice(first, size), pa.nulls(len(rare), pa.int64())]),
+                        pa.array(np.concatenate((np.bincount(rows, minlength=size), np.zeros(len(rare), np.int64)))),
+                        pa.array(np.concatenate((sums, np.zeros(len(rare))))),
+                        pa.array(np.concatenate((mix(key.astype(np.uint64)), hashes[rare])).view(np.int64)),
+                        pa.array(np.arange(size + len(rare)) >= size),
+                    ],
+                    ["key", "doc_id", "n_words", "log_prob", "word", "rare"],
+                )
+
+    lines = docs.select(F.monotonically_increasing_id().alias("key"), F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+        run, "key long, doc_id long, n_words long, log_prob double, word long, rare boolean"
     )
+    shares = word_shares(word_counts, docs.sparkSession.createDataFrame(top, word_counts.schema))
+    total = F.sum(F.col("log_prob") + F.when(F.col("rare"), F.col("log_share")).otherwise(0.0))
+    return lines.join(shares, "word", "left").groupBy("key").agg(
+        F.max("doc_id").alias("doc_id"), F.sum("n_words").alias("n_words"), total.alias("log_prob")
+    ).select("doc_id", "n_words", "log_prob", F.when(F.col("n_words") > 0, F.col("log_prob") / F.col("n_words")).alias("mean_log_prob"))
