@@ -164,7 +164,7 @@ def _unflat(flat: np.ndarray) -> dict[str, np.ndarray]:
     return w
 
 
-def train(docs: DataFrame, vocabulary: Vocabulary, every: int = 8) -> dict[str, np.ndarray]:
+def train(docs: DataFrame, vocabulary: Vocabulary, every: int = 1) -> dict[str, np.ndarray]:
     """Weights trained on every ``every``-th word of all documents, averaged over partitions."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,7 +204,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary, every: int = 8) -> dict[str,
     return _unflat(np.concatenate([np.frombuffer(r["weights"], np.float32) for r in sorted(rows, key=lambda r: r["piece"])]))
 
 
-def score_documents(docs: DataFrame, every: int = 8) -> DataFrame:
+def score_documents(docs: DataFrame, every: int = 1) -> DataFrame:
     """``doc_id, n_words, log_prob, mean_log_prob`` under a network trained on ``docs``.
 
     ``log_prob`` sums the natural log-probability of each word given its neighbours;
