@@ -10,6 +10,7 @@ or re-parameterised question.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +30,8 @@ UNITS = [
 NUMBER, NAME, UNIT = np.uint64(1), np.uint64(2), np.uint64(3)
 # Words in the bit filter that keeps windows without any benchmark match out of the join: 2 MB at any input size.
 FILTER_WORDS = 2**18
+# Items with fewer words than this are phrases that any text may hold.
+PHRASE = 3
 
 
 def _table(chars: bytes) -> np.ndarray:
@@ -77,8 +80,12 @@ def template(raw: np.ndarray, offs: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return value, own, number | unit | name, rows
 
 
-def _windows(size: int, literals: int, bits: np.ndarray | None):
-    """Template windows with at least ``literals`` plain words: ``id, place, window, slots``; only those in ``bits`` if given."""
+def _windows(sizes: list[int], literals: int, bits: np.ndarray | None):
+    """Windows of ``sizes`` words, as they stand and as templates: ``id, place, width, exact, window, slots``.
+
+    Templates need ``literals`` plain words. Without ``bits``, a text shorter than a window is one
+    itself; with ``bits``, only windows in it are returned, and only texts under ``PHRASE`` words are.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,38 +94,44 @@ def _windows(size: int, literals: int, bits: np.ndarray | None):
                 value, own, slot, rows = template(raw, offs)
                 if not len(value):
                     continue
-                hashes, of = window_hashes(value, rows, len(offs) - 1, size)
-                # Whole windows come first and in order; shorter rows follow.
-                at = np.flatnonzero(rows[: max(len(rows) - size + 1, 0)] == rows[size - 1 :])
                 counts = np.bincount(rows, minlength=len(offs) - 1)
                 begin = np.cumsum(counts) - counts
-                at = np.concatenate((at, begin[of[len(at) :]]))
-                width = np.minimum(counts[of], size)
                 marks = np.concatenate(([0], np.cumsum(slot)))
-                slots = marks[at + width] - marks[at]
-                keep = width - slots >= np.minimum(literals, width)
-                if bits is not None:
-                    word = (hashes >> np.uint64(6)) % np.uint64(FILTER_WORDS)
-                    keep &= (bits[word.astype(np.int64)] >> (hashes & np.uint64(63)) & np.uint64(1)).astype(bool)
-                keep = np.flatnonzero(keep)
-                if not len(keep):
-                    continue
-                filled = [own[a : a + w][slot[a : a + w]].view(np.int64) for a, w in zip(at[keep], width[keep])]
-                offsets = np.concatenate(([0], np.cumsum([len(x) for x in filled]))).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(ids[row + of[keep]], pa.int64()),
-                        pa.array(at[keep] - begin[of[keep]], pa.int64()),
-                        pa.array(hashes[keep].view(np.int64)),
-                        pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(filled))),
-                    ],
-                    ["id", "place", "window", "slots"],
-                )
+                for size, exact in itertools.product(sizes, (False, True)):
+                    hashes, of = window_hashes(own if exact else value, rows, len(offs) - 1, size)
+                    if exact:
+                        hashes = ~hashes  # never equal to a template's
+                    # Whole windows come first and in order; shorter rows follow.
+                    at = np.flatnonzero(rows[: max(len(rows) - size + 1, 0)] == rows[size - 1 :])
+                    at = np.concatenate((at, begin[of[len(at) :]]))
+                    width = np.minimum(counts[of], size)
+                    slots = marks[at + width] - marks[at]
+                    keep = np.full(len(at), True) if exact else width - slots >= np.minimum(literals, width)
+                    if bits is not None:
+                        keep &= (width == size) | ((width < PHRASE) & (size == sizes[0]))
+                        word = (hashes >> np.uint64(6)) % np.uint64(FILTER_WORDS)
+                        keep &= (bits[word.astype(np.int64)] >> (hashes & np.uint64(63)) & np.uint64(1)).astype(bool)
+                    keep = np.flatnonzero(keep)
+                    if not len(keep):
+                        continue
+                    filled = [own[:0].view(np.int64) if exact else own[a : a + w][slot[a : a + w]].view(np.int64) for a, w in zip(at[keep], width[keep])]
+                    offsets = np.concatenate(([0], np.cumsum([len(x) for x in filled]))).astype(np.int32)
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array(ids[row + of[keep]], pa.int64()),
+                            pa.array(at[keep] - begin[of[keep]], pa.int64()),
+                            pa.array(width[keep], pa.int64()),
+                            pa.array(np.full(len(keep), exact)),
+                            pa.array(hashes[keep].view(np.int64)),
+                            pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(filled))),
+                        ],
+                        ["id", "place", "width", "exact", "window", "slots"],
+                    )
 
     return run
 
 
-_SCHEMA = "id long, place long, window long, slots array<long>"
+_SCHEMA = "id long, place long, width long, exact boolean, window long, slots array<long>"
 
 
 def _bit_filter(windows: DataFrame) -> np.ndarray:
@@ -133,40 +146,52 @@ def _bit_filter(windows: DataFrame) -> np.ndarray:
 
 
 def contaminated(
-    docs: DataFrame, benchmark: DataFrame, size: int = 8, literals: int = 5, min_share: float = 0.3
+    docs: DataFrame, benchmark: DataFrame, size: int = 8, literals: int = 5, min_share: float = 0.3, run_words: int = 13
 ) -> DataFrame:
     """One row per document and benchmark item it holds: ``doc_id, item_id, windows, share, consistent_slots``.
 
-    ``windows`` counts the item's distinct template windows found in the document, and
-    ``share`` is their part of all the item's windows; only passages with consistent slots
-    count, and pairs under ``min_share`` are not contamination. Windows with fewer than ``literals`` plain
-    words say too little and are not used. An item of fewer than ``size`` words matches only
-    a document with just these words. Null and empty texts match nothing; further columns
-    are ignored, and repeated items give a row each per ``item_id``.
+    ``windows`` counts the item's distinct windows found in the document, and ``share`` is their
+    part of all the item's windows; both are taken for templates and for unchanged words, and the
+    larger one is given. Templates need ``literals`` plain words and count only in passages with
+    consistent slots. A pair is reported from a share of ``min_share``, or when the document holds
+    ``run_words`` successive words of the item unchanged.
+
+    An item of fewer than ``size`` words is one window of its own length. One or two words are no
+    question but an ordinary phrase: such an item matches only a document with just these words.
+    Null and empty texts match nothing; further columns are ignored, and repeated items give a row
+    each per ``item_id``.
     """
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("item_id is not null")
-    known = items.mapInArrow(_windows(size, literals, None), _SCHEMA).select(
-        F.col("id").alias("item_id"), F.col("place").alias("item_place"), "window", F.col("slots").alias("item_slots")
+    known = items.mapInArrow(_windows([size], literals, None), _SCHEMA).select(
+        F.col("id").alias("item_id"), F.col("place").alias("item_place"), "width", "exact", "window", F.col("slots").alias("item_slots")
     )
     bits = _bit_filter(known)
+    short = known.where(F.col("width").between(PHRASE, size - 1)).select("width").distinct().collect()  # fewer than ``size`` rows
     found = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        _windows(size, literals, bits), _SCHEMA
+        _windows([size, *(r["width"] for r in short)], literals, bits), _SCHEMA
+    ).select(F.col("id").alias("doc_id"), "place", "window", "slots")
+    of_kind = lambda exact, name: F.when(F.col("exact") == exact, F.col(name))
+    totals = known.groupBy("item_id").agg(
+        F.count_distinct(of_kind(False, "window")).alias("all_templates"), F.count_distinct(of_kind(True, "window")).alias("all_exact")
     )
-    totals = known.groupBy("item_id").agg(F.count_distinct("window").alias("all_windows"))
-    passages = found.join(known, "window").groupBy(
-        F.col("id").alias("doc_id"), "item_id", (F.col("place") - F.col("item_place")).alias("shift")
-    ).agg(
-        F.sort_array(F.collect_set("window")).alias("windows"),
+    passages = found.join(known, "window").groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).agg(
+        F.sort_array(F.collect_set(of_kind(False, "window"))).alias("templates"),
+        F.sort_array(F.collect_set(of_kind(True, "window"))).alias("exact"),
+        F.sort_array(F.collect_set(of_kind(True, "item_place"))).alias("places"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("slots"),
     )
-    values = F.size(F.array_distinct(F.transform("slots", lambda s: s["item_slots"])))
-    pairs = passages.where(F.size("slots") == values).groupBy("doc_id", "item_id").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_set("windows")))).cast("long").alias("windows")
+    consistent = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda s: s["item_slots"])))
+    steps = run_words - size
+    run = F.exists(F.transform("places", lambda p, i: F.get("places", i + steps) - p), lambda d: d.eqNullSafe(F.lit(steps)))
+    distinct = lambda windows: F.size(F.array_distinct(F.flatten(F.collect_set(windows)))).cast("long")
+    pairs = passages.groupBy("doc_id", "item_id").agg(
+        distinct(F.when(consistent, F.col("templates"))).alias("templates"), distinct(F.col("exact")).alias("exact"),
+        F.bool_or(run).alias("run"), F.bool_or(consistent).alias("consistent_slots"),
     )
     return (
         pairs.join(totals, "item_id")
-        .withColumn("share", F.col("windows") / F.col("all_windows"))
-        .withColumn("consistent_slots", F.lit(True))
-        .where(F.col("share") >= min_share)
+        .withColumn("windows", F.greatest("templates", "exact"))
+        .withColumn("share", F.greatest(F.try_divide("templates", "all_templates"), F.try_divide("exact", "all_exact")))
+        .where((F.col("share") >= min_share) | F.col("run"))
         .select("doc_id", "item_id", "windows", "share", "consistent_slots")
     )
