@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 # Elements whose text is not part of a page's text.
 SILENT = {"script", "style", "noscript", "template", "head", "title", "textarea", "select", "iframe", "svg", "object"}
 RAW = {"script", "style", "textarea", "title", "iframe", "noscript", "template"}
+# Elements that can stand in a head; any other one ends it.
+IN_HEAD = {"base", "basefont", "bgsound", "head", "html", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Elements that do not end a block of text.
 INLINE = {
@@ -82,6 +84,8 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
                     del stack[k:]
                     break
             continue
+        if nodes[stack[-1]].tag == "head" and tag not in IN_HEAD:
+            stack.pop()
         if tag in VOID:
             continue
         if tag in CLOSES_PARAGRAPH:

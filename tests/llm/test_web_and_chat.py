@@ -45,6 +45,12 @@ def test_main_text(spark):
     assert [got[i].text for i in (90, 91, 92)] == ["", "", ""]
 
 
+def test_head_without_end_tag():
+    for page in (PAGE.format(1).replace("</head>", ""), PAGE.format(1).replace("</head><body>", "")):
+        nodes, _ = html_content.parse(page)
+        assert not any(n.silent for n in nodes if n.tag in ("body", "nav", "article", "p"))
+
+
 def test_url_verdicts(spark):
     rules = [("allow", "org/"), ("block", "example.org/es/"), ("block", "com/de/")]
     urls = {
