@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import itertools
 import zlib
 from collections.abc import Iterator
 
@@ -136,6 +137,23 @@ def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         at = end + 4 + size + 4
 
 
+def unpacked(data: bytes) -> Iterator[bytes]:
+    """Content of each gzip member of a file, one after another; an uncompressed file is returned as it is."""
+    if data[:2] != b"\x1f\x8b":
+        yield data
+        return
+    at = 0
+    while at < len(data):
+        member, parts = zlib.decompressobj(31), []
+        while not member.eof:
+            if at >= len(data):
+                raise ValueError("a compressed archive ends too early")
+            piece = data[at : at + SEGMENT_BYTES]
+            parts.append(member.decompress(piece))
+            at += len(piece) - len(member.unused_data)
+        yield b"".join(parts)
+
+
 _SEGMENTS = "origin string, number int, total long, type string, digest string, refers_to string, block binary"
 
 
@@ -145,11 +163,9 @@ def read_segments(spark: SparkSession, folder: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column(0):
-                data = content.as_py()
                 rows: list[tuple] = []
                 held = 0
-                unpacked = zlib.decompressobj(31).decompress(data) if data[:2] == b"\x1f\x8b" else data
-                for f, block in parse_records(unpacked):
+                for f, block in itertools.chain.from_iterable(map(parse_records, unpacked(content.as_py()))):
                     bare = lambda name: f[name].strip("<>") if name in f else None
                     number, total = f.get("warc-segment-number"), f.get("warc-segment-total-length")
                     digest = f.get("warc-payload-digest", "").removeprefix("sha1:") or None

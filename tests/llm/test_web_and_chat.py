@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 
 import pytest
@@ -31,6 +32,12 @@ def test_archives_round_trip(spark, tmp_path):
     assert warc.read_segments(spark, folder).where("number > 1").count() >= 3
 
 
+def test_archive_with_a_member_for_each_record(spark, tmp_path):
+    records = [r for i in range(5) for r in warc.page_records(i, f"http://a/{i}", b"x" * 70_000 * i, "D", None)]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(gzip.compress(r) for r in records))
+    assert warc.read_segments(spark, str(tmp_path)).count() == len(records) > 5
+
+
 def test_missing_segment_fails(spark):
     cut = spark.createDataFrame([("o", 2, 10, "continuation", None, None, b"x")], "origin string, number int, total long, type string, digest string, refers_to string, block binary")
     with pytest.raises(Exception, match="segments missing"):
