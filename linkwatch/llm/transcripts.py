@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkwatch.runtime import stored
+
 ROLES = ["user", "assistant", "system"]
 # Spellings of speaker markers at the start of a line, by the role they usually name.
 MARKERS = {
@@ -183,18 +185,30 @@ def recover_roles(lines: DataFrame, model: dict) -> DataFrame:
 def canonical_turns(roles: DataFrame) -> DataFrame:
     """``transcript_id, first_line, role, n_lines, text``: runs of lines with one role, without markers.
 
-    A run ends where the role changes or a line names its speaker again, and at every
-    ``BLOCK_LINES``-th line, so that no turn gathers without bound. ``text`` is rendered as
-    ``<|role|>`` and the lines, closed by ``<|end|>``.
+    A run ends where the role changes or a line names its speaker again. Runs are numbered
+    within blocks of lines first; one row for each block then says where its numbers start and
+    whether its first line continues the run before it. ``text`` is rendered as ``<|role|>`` and
+    the lines, closed by ``<|end|>``.
     """
-    named = F.regexp_extract("line", MARKER, 1) != ""
-    block = F.floor(F.col("line_no") / BLOCK_LINES)
-    order = Window.partitionBy("transcript_id", "block").orderBy("line_no")
-    runs = roles.withColumn("block", block).withColumn("named", named).withColumn(
-        "new", (F.lag("role").over(order).isNull() | (F.lag("role").over(order) != F.col("role")) | F.col("named")).cast("int")
-    ).withColumn("run", F.sum("new").over(order))
-    body = F.struct("line_no", F.regexp_replace("line", MARKER, "").alias("text"))
-    turns = runs.groupBy("transcript_id", "block", "run").agg(
+    order = Window.partitionBy("transcript_id", "block").orderBy("line_no", "line")
+    before = F.lag("role").over(order)
+    lines = roles.withColumns({
+        "block": F.floor(F.col("line_no") / BLOCK_LINES), "named": F.regexp_extract("line", MARKER, 1) != ""
+    }).withColumn("new", F.when(before.isNotNull() & ((before != F.col("role")) | F.col("named")), 1).otherwise(0))
+    numbered = stored(lines.withColumn("run", F.sum("new").over(order)), "transcript-runs")
+    place = F.struct("line_no", "line")
+    blocks = numbered.groupBy("transcript_id", "block").agg(
+        F.min_by(F.struct("role", "named"), place).alias("first"), F.max_by("role", place).alias("last"), F.max("run").alias("runs")
+    )
+    along = Window.partitionBy("transcript_id").orderBy("block")
+    continues = F.lag("last").over(along).eqNullSafe(F.col("first.role")) & ~F.col("first.named")
+    starts = blocks.withColumn("opens", F.when(continues, 0).otherwise(1)).select(
+        F.col("transcript_id").alias("of"), F.col("block").alias("at"),
+        (F.sum(F.col("opens") + F.col("runs")).over(along) - F.col("runs")).alias("start"),
+    )
+    joined = numbered.join(starts, F.col("transcript_id").eqNullSafe(F.col("of")) & (F.col("block") == F.col("at")))
+    body = F.struct("line_no", "line", F.regexp_replace("line", MARKER, "").alias("text"))
+    turns = joined.groupBy("transcript_id", (F.col("start") + F.col("run")).alias("turn")).agg(
         F.min("line_no").alias("first_line"), F.first("role").alias("role"), F.count(F.lit(1)).alias("n_lines"),
         F.sort_array(F.collect_list(body)).alias("lines"),
     )

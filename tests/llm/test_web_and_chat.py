@@ -102,3 +102,9 @@ def test_canonical_turns(spark):
     )
     got = [r.text for r in transcripts.canonical_turns(roles).orderBy("first_line").collect()]
     assert got == ["<|user|>\nhello\nmore\n<|end|>", "<|assistant|>\nhi\n\n<|end|>"]
+
+
+def test_turns_continue_across_blocks(spark):
+    roles = [(1, k, "User: a" if k == 0 else "Bot: b" if k == 600 else "more", "user" if k < 600 else "assistant") for k in range(1100)]
+    turns = transcripts.canonical_turns(spark.createDataFrame(roles, "transcript_id long, line_no long, line string, role string"))
+    assert [(r.first_line, r.role, r.n_lines) for r in turns.orderBy("first_line").collect()] == [(0, "user", 600), (600, "assistant", 500)]
