@@ -8,11 +8,16 @@ asked rounds or when nothing changes (one small count per round on the driver).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkwatch.runtime import cut_lineage
 
+# Links of one source beyond this number are dealt to several tasks.
+LINKS_PER_TASK = 100_000
+
+
 def canonical_edges(edges: DataFrame) -> DataFrame:
     """Distinct directed edges with non-null ends."""
     return edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
@@ -54,6 +59,51 @@ def pagerank(edges: DataFrame, iters: int = 10, reset: float = 0.15) -> DataFram
     return ranks.crossJoin(F.broadcast(total))
 
 
+def converged_pagerank(edges: DataFrame, tol: float = 1e-3, reset: float = 0.15, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """``vertex, rank, total_rank``: ranks within a share of ``tol / reset`` of the exact solution.
+
+    The solution is ``rank(v) = reset + (1 - reset) * sum of rank(u) / outdegree(u)`` over the
+    links ``u -> v``; mass of vertices without links is lost. Every vertex keeps its rank and what it
+    has received but not passed on. As long as this exceeds ``tol`` anywhere, such
+    vertices add it to their rank and pass it along their links. If all that remains is at
+    most ``tol`` at each vertex, it could add no more than ``tol / reset`` times the rank
+    itself, however the links run; so the loop needs no limit on its rounds.
+
+    Links stay dealt to tasks by their source between rounds; only what is passed on moves.
+    """
+    links = canonical_edges(edges)
+    degrees = links.groupBy("src").agg(F.count(F.lit(1)).alias("degree"))
+    degrees = degrees.withColumn("parts", F.ceil(F.col("degree") / links_per_task).cast("int"))
+    vertices = links.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct()
+    state = cut_lineage(
+        vertices.join(degrees, vertices["vertex"] == degrees["src"], "left").select(
+            "vertex", "degree", "parts", F.lit(0.0).alias("rank"), F.lit(float(reset)).alias("rest")
+        )
+    )
+    n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = links.join(degrees, "src").select("src", F.pmod(F.xxhash64("dst"), F.col("parts")).cast("int").alias("part"), "dst")
+    dealt = cut_lineage(dealt).repartition(n, "src", "part").persist(StorageLevel.MEMORY_AND_DISK)
+    moving = F.col("rest") > tol
+    try:
+        while state.where(moving).limit(1).count():
+            passed = state.where(moving & F.col("parts").isNotNull()).select(
+                F.col("vertex").alias("src"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+                (F.col("rest") * (1 - reset) / F.col("degree")).alias("share"),
+            )
+            received = dealt.join(passed, ["src", "part"]).groupBy("dst").agg(F.sum("share").alias("received"))
+            kept = F.when(moving, 0.0).otherwise(F.col("rest"))
+            state = cut_lineage(
+                state.join(received, state["vertex"] == received["dst"], "left").select(
+                    "vertex", "degree", "parts", (F.col("rank") + F.when(moving, F.col("rest")).otherwise(0.0)).alias("rank"),
+                    (kept + F.coalesce("received", F.lit(0.0))).alias("rest"),
+                )
+            )
+    finally:
+        dealt.unpersist()
+    ranks = state.select("vertex", (F.col("rank") + F.col("rest")).alias("rank"))
+    return ranks.crossJoin(F.broadcast(ranks.agg(F.sum("rank").alias("total_rank"))))
+
+
 def component_labels(edges: DataFrame) -> DataFrame:
     """Smallest reachable vertex id per vertex, as ``(vertex, component)``; direction is ignored.
 

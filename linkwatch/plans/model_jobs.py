@@ -21,7 +21,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.clustering import LDA, BisectingKMeans, GaussianMixture, KMeans, PowerIterationClustering
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator, RegressionEvaluator
-from pyspark.ml.feature import CountVectorizer, HashingTF, Tokenizer, VectorAssembler, Word2Vec
+from pyspark.ml.feature import CountVectorizer, HashingTF, RFormula, Tokenizer, VectorAssembler, Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import (
     DecisionTreeRegressor,
@@ -170,20 +170,31 @@ def isotonic_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def glm_fit(spark: SparkSession, tables_dir: str, family: str = "gaussian") -> DataFrame:
-    """Generalised linear model of account balance from market segment and nation: coefficient table."""
+    """Generalised linear model of customers' balances from market segment and nation.
+
+    The Gaussian family explains the balance itself, the binomial one whether it is positive.
+    ``part`` says what a row is: a ``coefficient`` of the model (``term``, ``estimate``,
+    ``std_error``, ``p_value``) or the ``prediction`` for a customer (``c_custkey``,
+    ``observed``, ``estimate``). Customers with a missing value are left out.
+    """
     c = read_table(spark, tables_dir, "customer").dropna(subset=["c_acctbal", "c_mktsegment", "c_nationkey"])
-    data = ft.r_formula(c, "c_acctbal ~ c_mktsegment + c_nationkey", "c_acctbal")
-    data = md.to_vector(data, "features", "fv")
-    model = GeneralizedLinearRegression(family=family, featuresCol="fv", labelCol="label", maxIter=50).fit(data)
+    response = F.col("c_acctbal").cast("double") if family == "gaussian" else (F.col("c_acctbal") > 0).cast("double")
+    rows = c.select("c_custkey", "c_mktsegment", F.col("c_nationkey").cast("string").alias("c_nationkey"), response.alias("observed"))
+    coded = RFormula(formula="observed ~ c_mktsegment + c_nationkey").fit(rows).transform(rows)
+    groups = coded.schema["features"].metadata["ml_attr"]["attrs"].values()
+    terms = [a["name"] for a in sorted((a for group in groups for a in group), key=lambda a: a["idx"])]
+    model = GeneralizedLinearRegression(family=family, maxIter=50).fit(coded)
     s = model.summary
-    names = ["intercept", *[f"x{i}" for i in range(len(model.coefficients))]]
-    coefs = [model.intercept, *model.coefficients.toArray().tolist()]
-    ses = list(s.coefficientStandardErrors)
-    ses = [ses[-1], *ses[:-1]] if len(ses) == len(coefs) else [None] * len(coefs)
-    rows = [(n, float(c), None if e is None else float(e)) for n, c, e in zip(names, coefs, ses)]
-    return spark.createDataFrame(rows, "term string, coefficient double, std_error double").withColumn(
-        "aic", F.lit(float(s.aic))
+    estimates = [*model.coefficients.toArray().tolist(), model.intercept]
+    table = [
+        ("coefficient", term, float(e), float(se), float(p))
+        for term, e, se, p in zip([*terms, "(intercept)"], estimates, s.coefficientStandardErrors, s.pValues)
+    ]
+    coefficients = spark.createDataFrame(table, "part string, term string, estimate double, std_error double, p_value double")
+    predictions = model.transform(coded).select(
+        F.lit("prediction").alias("part"), "c_custkey", "observed", F.col("prediction").alias("estimate")
     )
+    return coefficients.unionByName(predictions, allowMissingColumns=True)
 
 
 # --- clustering -----------------------------------------------------------------

@@ -116,3 +116,20 @@ def test_degree_histogram(spark, edges):
     rows = graph.degree_histogram(verts, edges).collect()
     assert {r.degree: r.vertices for r in rows} == hist
     assert rows[0].total_vertices == 15 and rows[0].total_edges == len(EDGES)
+
+
+@pytest.mark.parametrize("links_per_task", [2, 100_000])
+def test_converged_pagerank_is_near_the_solution(edges, links_per_task):
+    verts = sorted({v for e in EDGES for v in e})
+    out = {v: [d for s, d in EDGES if s == v] for v in verts}
+    ranks = dict.fromkeys(verts, 1.0)
+    for _ in range(400):
+        ranks = {v: 0.15 + 0.85 * sum(ranks[u] / len(out[u]) for u in verts if v in out[u]) for v in verts}
+    rows = graph.converged_pagerank(edges, links_per_task=links_per_task).collect()
+    assert {r.vertex for r in rows} == set(verts) and len(rows) == len(verts)
+    assert all(abs(r.rank / ranks[r.vertex] - 1) < 0.001 / 0.15 for r in rows)
+    assert all(abs(r.total_rank - sum(x.rank for x in rows)) < 1e-9 for r in rows)
+
+
+def test_converged_pagerank_without_edges(edges):
+    assert graph.converged_pagerank(edges.limit(0)).count() == 0

@@ -129,3 +129,23 @@ def test_clusterings_assign_every_row(spark, sf001):
     assert mj.power_iteration_clustering(spark, sf001).count() == n
     km = mj.kmeans(spark, sf001).collect()
     assert len({r.vec_id for r in km}) == len(km) and all(0 <= r.cluster < 10 for r in km)
+
+
+@pytest.mark.parametrize("family", ["gaussian", "binomial"])
+def test_glm_matches_reweighted_least_squares(spark, sf001, family):
+    c = pq.read_table(sf001 + "/customer.parquet").to_pandas().dropna(subset=["c_acctbal", "c_mktsegment", "c_nationkey"])
+    y = c.c_acctbal.to_numpy() if family == "gaussian" else (c.c_acctbal > 0).to_numpy(dtype=float)
+    flags = [c[col].to_numpy()[:, None] == np.sort(c[col].unique())[1:] for col in ("c_mktsegment", "c_nationkey")]
+    x = np.column_stack([np.ones(len(c)), *flags]).astype(float)
+    beta = np.zeros(x.shape[1])
+    for _ in range(1 if family == "gaussian" else 30):
+        mean = x @ beta if family == "gaussian" else 1 / (1 + np.exp(-x @ beta))
+        weight = np.ones(len(y)) if family == "gaussian" else mean * (1 - mean)
+        beta += np.linalg.solve(x.T @ (x * weight[:, None]), x.T @ (y - mean))
+    fitted = x @ beta if family == "gaussian" else 1 / (1 + np.exp(-x @ beta))
+    expected = dict(zip(c.c_custkey, zip(y, fitted)))
+    rows = mj.glm_fit(spark, sf001, family).collect()
+    got = {r.c_custkey: (r.observed, r.estimate) for r in rows if r.part == "prediction"}
+    assert got.keys() == expected.keys()
+    assert all(np.allclose(got[k], expected[k], rtol=1e-4) for k in got)
+    assert sum(r.part == "coefficient" and r.std_error > 0 for r in rows) == x.shape[1]
