@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkwatch.runtime import cut_lineage
+from linkwatch.runtime import cut_lineage, discard, stored
 
 # Links of one source beyond this number are dealt to several tasks.
 LINKS_PER_TASK = 100_000
@@ -75,14 +75,15 @@ def converged_pagerank(edges: DataFrame, tol: float = 1e-3, reset: float = 0.15,
     degrees = links.groupBy("src").agg(F.count(F.lit(1)).alias("degree"))
     degrees = degrees.withColumn("parts", F.ceil(F.col("degree") / links_per_task).cast("int"))
     vertices = links.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct()
-    state = cut_lineage(
+    state = stored(
         vertices.join(degrees, vertices["vertex"] == degrees["src"], "left").select(
             "vertex", "degree", "parts", F.lit(0.0).alias("rank"), F.lit(float(reset)).alias("rest")
-        )
+        ),
+        "ranks",
     )
     n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = links.join(degrees, "src").select("src", F.pmod(F.xxhash64("dst"), F.col("parts")).cast("int").alias("part"), "dst")
-    dealt = cut_lineage(dealt).repartition(n, "src", "part").persist(StorageLevel.MEMORY_AND_DISK)
+    dealt = stored(dealt, "links").repartition(n, "src", "part").persist(StorageLevel.MEMORY_AND_DISK)
     moving = F.col("rest") > tol
     try:
         while state.where(moving).limit(1).count():
@@ -92,12 +93,14 @@ def converged_pagerank(edges: DataFrame, tol: float = 1e-3, reset: float = 0.15,
             )
             received = dealt.join(passed, ["src", "part"]).groupBy("dst").agg(F.sum("share").alias("received"))
             kept = F.when(moving, 0.0).otherwise(F.col("rest"))
-            state = cut_lineage(
+            before, state = state, stored(
                 state.join(received, state["vertex"] == received["dst"], "left").select(
                     "vertex", "degree", "parts", (F.col("rank") + F.when(moving, F.col("rest")).otherwise(0.0)).alias("rank"),
                     (kept + F.coalesce("received", F.lit(0.0))).alias("rest"),
-                )
+                ),
+                "ranks",
             )
+            discard(before)
     finally:
         dealt.unpersist()
     ranks = state.select("vertex", (F.col("rank") + F.col("rest")).alias("rank"))
