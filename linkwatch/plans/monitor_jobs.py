@@ -23,6 +23,7 @@ from linkwatch.functions.zones import (
     require_whole_minute,
 )
 from linkwatch.operators import monitor as mon
+from linkwatch.operators import patterns
 from linkwatch.operators import ranking as rk
 from linkwatch.runtime import checked_broadcast, cut_lineage, new_work_dir, read_table, spread
 from linkwatch.sources import lookups, store
@@ -172,6 +173,13 @@ def location_points_range(
     return rk.distinct_points(read_table(spark, tables_dir, "location_points"), start, end)
 
 
+def location_tag_rules(spark: SparkSession, tables_dir: str, min_confidence: float = 0.8) -> DataFrame:
+    """Which tags of the stored location points imply which others, failures included; points count as often as they say."""
+    points = location_points_range(spark, tables_dir)
+    tags = ["action_code", "ext_svrip_status", "province", "isp"]
+    return patterns.rules_of_itemsets(patterns.value_itemsets(points, tags, "count"), min_confidence)
+
+
 def location_history_upsert(
     spark: SparkSession, tables_dir: str, store_dir: str | None = None
 ) -> DataFrame:

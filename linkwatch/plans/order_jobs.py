@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkwatch.operators import graph
+from linkwatch.operators import graph, sampling
 from linkwatch.runtime import read_table
 
 
@@ -30,3 +30,10 @@ def customer_part_ranks(spark: SparkSession, tables_dir: str, tol: float = 1e-3)
         F.when(is_part, "part").otherwise("customer").alias("kind"),
         F.shiftright("vertex", 1).alias("id"), "rank", "total_rank",
     )
+
+
+def fixed_size_sample(
+    spark: SparkSession, tables_dir: str, fraction: float = 0.1, replace: bool = True, seed: int = 7
+) -> DataFrame:
+    """A random sample of the line items of an exact size, with or without replacement."""
+    return sampling.fixed_size_sample(read_table(spark, tables_dir, "lineitem"), fraction, seed, replace)
