@@ -25,6 +25,7 @@ from linkwatch.functions.zones import (
 from linkwatch.operators import monitor as mon
 from linkwatch.operators import patterns
 from linkwatch.operators import ranking as rk
+from linkwatch.operators.relational import upsert
 from linkwatch.runtime import checked_broadcast, cut_lineage, new_work_dir, read_table, spread
 from linkwatch.sources import lookups, store
 
@@ -70,11 +71,9 @@ def events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _write_by_day(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Store ``df`` partitioned by the day of ``kafka_ts`` and return the stored table."""
-    parted = df.withColumn(store.PART, store.part_id_col(F.col("kafka_ts")))
-    parted.write.mode("errorifexists").partitionBy(
-        store.PART
-    ).parquet(path)
-    return spark.read.schema(parted.schema).parquet(path).drop(store.PART)
+    store.write_by_day(df, path, "kafka_ts")
+    schema = df.withColumn(store.PART, store.part_id_col(F.col("kafka_ts"))).schema
+    return spark.read.schema(schema).parquet(path).drop(store.PART)
 
 
 def connection_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -160,7 +159,7 @@ def measurement_replay(
         ]
         for f in done:
             f.result()
-    return store.read_range(spark, store.table_path(store_dir, "counters"), start, end, columns=outputs["counters"])
+    return store.read_range(spark, store.table_path(store_dir, "counters"), start, end)
 
 
 # --- stored location history ------------------------------------------------
@@ -183,23 +182,24 @@ def location_tag_rules(spark: SparkSession, tables_dir: str, min_confidence: flo
 def location_history_upsert(
     spark: SparkSession, tables_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Merge freshly computed per-minute location points into the stored history and store it.
+    """Merge freshly computed per-minute location points into the stored history and return it.
 
-    A fresh point replaces a stored one with the same time and tags.  The history
-    is the table in ``store_dir`` once it exists, and ``location_points`` before.
-    The merged table is materialised before any stored partition is replaced.
+    A fresh point replaces a stored one with the same time and tags. A history that does not
+    exist yet starts with ``location_points``. Only the days from the first to the
+    last fresh point are rewritten.
     """
-    from linkwatch.operators.relational import upsert
-
     path = store.table_path(store_dir or new_work_dir(spark, "location_points"), "location_points")
-    target = rk.distinct_points(read_table(spark, tables_dir, "location_points"))
-    if store.exists(spark, path):
-        target = store.read_range(spark, path, time_col="point_time").select(*target.columns)
-    fresh = location_info(spark, tables_dir).withColumnRenamed("time", "point_time")
-    keys = ["point_time", *rk.POINT_TAGS]
-    merged = cut_lineage(upsert(target, fresh.select(*target.columns), keys))
-    store.replace_range(spark, merged, path, None, None, time_col="point_time")
-    return store.read_range(spark, path, time_col="point_time", columns=merged)
+    if not store.exists(spark, path):
+        history = rk.distinct_points(read_table(spark, tables_dir, "location_points"))
+        store.replace_range(spark, history, path, None, None, time_col="point_time")
+    fresh = cut_lineage(location_info(spark, tables_dir).withColumnRenamed("time", "point_time"))
+    first, last = fresh.agg(*[F.unix_micros(f("point_time")) for f in (F.min, F.max)]).first()
+    if first is not None:
+        start, end = (dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=t) for t in (first, last + 1))
+        stored = store.read_range(spark, path, start, end, time_col="point_time")
+        merged = upsert(stored, fresh.select(*stored.columns), ["point_time", *rk.POINT_TAGS])
+        store.replace_range(spark, merged, path, start, end, time_col="point_time")
+    return store.read_range(spark, path, time_col="point_time")
 
 
 def measurement_line_protocol(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,12 +253,14 @@ def hourly_ranking(
     """Rank the last complete clock hour (of ``zone``) before ``now`` and store both rankings.
 
     ``now`` defaults to the latest stored point plus one hour, i.e. the most
-    recent hour that has data.  Re-running for the same hour replaces its rows.
+    recent hour that has data, or to the present without any.  Re-running for
+    the same hour replaces its rows.
     """
     points = read_table(spark, tables_dir, "location_points")
     if now is None:
         latest = points.agg(F.unix_micros(F.max(F.col("point_time").cast("timestamp")))).first()[0]
-        now = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=latest, hours=1)
+        epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+        now = dt.datetime.now(dt.timezone.utc) if latest is None else epoch + dt.timedelta(microseconds=latest, hours=1)
     start, end = last_complete_hour(now, zone)
     ranked = rk.both_rankings(
         _sums(spark, tables_dir, country, start, end, hour_anchor_micros(start), points), country, n, floor

@@ -8,6 +8,7 @@ import pytest
 
 from linkwatch.operators import ranking as rk
 from linkwatch.plans import monitor_jobs as mj
+from linkwatch.sources import store
 from tests.sqlcheck import assert_same
 
 
@@ -57,22 +58,23 @@ def test_rate_rounding_and_floor_and_ties(spark):
 
 
 def test_hourly_ranking_and_backfill_idempotent(spark, sf001, tmp_path):
-    store = str(tmp_path / "rankings")
-    first = mj.ranking_backfill(spark, sf001, store_dir=store)
+    folder = str(tmp_path / "rankings")
+    rows = lambda name: store.read_range(spark, f"{folder}/{name}").count()
+    first = mj.ranking_backfill(spark, sf001, store_dir=folder)
     n_first = first.count()
-    again = mj.ranking_backfill(spark, sf001, store_dir=store)
+    again = mj.ranking_backfill(spark, sf001, store_dir=folder)
     assert again.count() == n_first
-    stored = spark.read.parquet(store + "/svr_ip_hour_count_info").count()
-    stored_rate = spark.read.parquet(store + "/svr_ip_hour_rate_info").count()
+    stored = rows("svr_ip_hour_count_info")
+    stored_rate = rows("svr_ip_hour_rate_info")
     assert stored + stored_rate == n_first
     latest = spark.read.parquet(sf001 + "/location_points.parquet").agg({"point_time": "max"}).first()[0]
     now = latest + dt.timedelta(hours=1)
-    one = mj.hourly_ranking(spark, sf001, now=now, store_dir=store)
+    one = mj.hourly_ranking(spark, sf001, now=now, store_dir=folder)
     hours = {r.time for r in one.collect()}
     assert len(hours) <= 1
-    assert spark.read.parquet(store + "/svr_ip_hour_count_info").count() == stored
+    assert rows("svr_ip_hour_count_info") == stored
     with pytest.raises(ValueError):
-        mj.ranking_backfill(spark, sf001, start="2026-01-05 00:30:00", end="2026-01-06 00:00:00", store_dir=store)
+        mj.ranking_backfill(spark, sf001, start="2026-01-05 00:30:00", end="2026-01-06 00:00:00", store_dir=folder)
 
 
 def test_upsert_and_line_protocol(spark, sf001, tmp_path):
