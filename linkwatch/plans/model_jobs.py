@@ -201,7 +201,10 @@ def glm_fit(spark: SparkSession, tables_dir: str, family: str = "gaussian") -> D
 
 
 def kmeans(spark: SparkSession, tables_dir: str, k: int = 10, init: str = "k-means||", restarts: int = 3) -> DataFrame:
-    """k-means with k-means|| or random initialisation; the best of ``restarts`` seeds by cost."""
+    """k-means with k-means|| or random initialisation; the best of ``restarts`` seeds by cost.
+
+    ``part`` says whether a row is a ``centre`` of the model or the ``assignment`` of a vector.
+    """
     data = labelled_vectors(spark, tables_dir)
     best = None
     for r in range(restarts):
@@ -210,7 +213,11 @@ def kmeans(spark: SparkSession, tables_dir: str, k: int = 10, init: str = "k-mea
         if best is None or cost < best[0]:
             best = (cost, model)
     cost, model = best
-    return model.transform(data).select("vec_id", F.col("prediction").alias("cluster"), F.lit(float(cost)).alias("cost"))
+    centres = [("centre", i, c.tolist()) for i, c in enumerate(model.clusterCenters())]
+    assigned = model.transform(data).select(F.lit("assignment").alias("part"), "vec_id", F.col("prediction").alias("cluster"))
+    return spark.createDataFrame(centres, "part string, cluster int, centre array<double>").unionByName(
+        assigned, allowMissingColumns=True
+    ).withColumn("cost", F.lit(float(cost)))
 
 
 def bisecting_kmeans(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -223,12 +230,23 @@ def bisecting_kmeans(spark: SparkSession, tables_dir: str, k: int = 10) -> DataF
 
 
 def gaussian_mixture(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
-    """Mixture of ``k`` Gaussians over the embedding vectors: weights, membership probabilities, labels."""
+    """Mixture of ``k`` Gaussians over the embedding vectors.
+
+    ``part`` says whether a row is a ``component`` of the model, with its weight, mean and
+    covariance, or the ``assignment`` of a vector, with its membership probabilities.
+    """
     data = labelled_vectors(spark, tables_dir)
     model = GaussianMixture(k=k, featuresCol="features", seed=SEED, maxIter=100, tol=0.01).fit(data)
-    weights = F.array(*[F.lit(float(w)) for w in model.weights])
-    out = model.transform(data).select("vec_id", F.col("prediction").alias("cluster"), vector_to_array("probability").alias("probability"))
-    return out.withColumn("weights", weights)
+    components = [
+        ("component", i, float(w), g.mean.toArray().tolist(), g.cov.toArray().tolist())
+        for i, (w, g) in enumerate(zip(model.weights, model.gaussians))
+    ]
+    schema = "part string, cluster int, weight double, mean array<double>, covariance array<array<double>>"
+    assigned = model.transform(data).select(
+        F.lit("assignment").alias("part"), "vec_id", F.col("prediction").alias("cluster"),
+        vector_to_array("probability").alias("probability"),
+    )
+    return spark.createDataFrame(components, schema).unionByName(assigned, allowMissingColumns=True)
 
 
 def power_iteration_clustering(spark: SparkSession, tables_dir: str, k: int = 3, iters: int = 20) -> DataFrame:

@@ -127,8 +127,26 @@ def test_regressors_no_worse_than_mean(spark, sf001):
 def test_clusterings_assign_every_row(spark, sf001):
     n = spark.read.parquet(sf001 + "/embeddings.parquet").where("embedding is not null").count()
     assert mj.power_iteration_clustering(spark, sf001).count() == n
-    km = mj.kmeans(spark, sf001).collect()
-    assert len({r.vec_id for r in km}) == len(km) and all(0 <= r.cluster < 10 for r in km)
+
+
+def test_clusterings_return_their_models(spark, sf001):
+    vectors = {r.vec_id: np.array(r.v) for r in mj.labelled_vectors(spark, sf001).collect()}
+    rows = mj.kmeans(spark, sf001).collect()
+    centres = np.array([r.centre for r in sorted((r for r in rows if r.part == "centre"), key=lambda r: r.cluster)])
+    assigned = {r.vec_id: r.cluster for r in rows if r.part == "assignment"}
+    assert len(centres) == 10 and assigned.keys() == vectors.keys()
+    far = {i: ((centres - v) ** 2).sum(1) for i, v in vectors.items()}
+    assert all(far[i][c] <= far[i].min() + 1e-6 for i, c in assigned.items())
+    assert abs(sum(far[i][c] for i, c in assigned.items()) / rows[0].cost - 1) < 1e-3
+
+    rows = mj.gaussian_mixture(spark, sf001).collect()
+    parts = [r for r in rows if r.part == "component"]
+    shares = np.mean([r.probability for r in rows if r.part == "assignment"], axis=0)
+    assert abs(sum(r.weight for r in parts) - 1) < 1e-6
+    dim = len(next(iter(vectors.values())))
+    for r in parts:
+        assert len(r.mean) == dim and np.allclose(r.covariance, np.transpose(r.covariance))
+        assert abs(r.weight - shares[r.cluster]) < 0.05
 
 
 @pytest.mark.parametrize("family", ["gaussian", "binomial"])
