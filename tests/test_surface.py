@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import functions as F
 
@@ -66,12 +67,20 @@ def test_caller_code_entry_points(spark):
     assert {r.k: r["values"] for r in udfs.gather(df, "k", "x").collect()} == {1: [2.0, 4.0], 2: [3.0]}
 
 
-def test_custom_estimator_and_sql_stage(spark):
+def test_custom_estimator_and_sql_stage(spark, tmp_path):
     # Made-up separable points.
     rows = [(float(i - 10), float(i % 3) - 1, 1.0 if i > 10 else 0.0) for i in range(20)]
     df = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(spark.createDataFrame(rows, "a double, b double, label double"))
-    model = GradientLogisticRegression(maxIter=5).fit(df, {GradientLogisticRegression().maxIter: 3})
+    estimator = GradientLogisticRegression(maxIter=5)
+    model = estimator.fit(df, {estimator.maxIter: 3})
+    assert model.getMaxIter() == 3
     pred = model.transform(df)
     assert pred.where("prediction = label").count() >= 15
+    Pipeline(stages=[estimator]).fit(df, {estimator.maxIter: 3}).save(str(tmp_path / "model"))
+    stored = PipelineModel.load(str(tmp_path / "model"))
+    assert stored.stages[0].getOrDefault("weights") == model.getOrDefault("weights")
+    assert stored.transform(df).select("prediction").collect() == pred.select("prediction").collect()
+    estimator.save(str(tmp_path / "estimator"))
+    assert GradientLogisticRegression.load(str(tmp_path / "estimator")).getMaxIter() == 5
     stage = SQLTransformer(statement="SELECT *, a + b AS c FROM __THIS__")
     assert stage.transform(df).first().c == -11.0
