@@ -25,11 +25,12 @@ SILENT = {"script", "style", "noscript", "template", "head", "title", "textarea"
 RAW = {"script", "style", "textarea", "title", "iframe", "noscript", "template"}
 # Elements that can stand in a head; any other one ends it.
 IN_HEAD = {"base", "basefont", "bgsound", "head", "html", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
+WHOLE = {"#root", "html", "body"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Elements that do not end a block of text.
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark",
-    "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var",
+    "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img",
 }
 TEXT_BLOCKS = {"p", "li", "ul", "ol", "dl", "dt", "dd", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "table", "tbody", "tr", "td", "th", "figcaption"}
 SECTIONS = {"nav", "header", "footer", "aside", "form", "dialog", "menu", "button"}
@@ -40,7 +41,10 @@ AROUND = re.compile(
     re.I,
 )
 MAIN = re.compile(r"(?:^|[\s_-])(?:article|body|content|entry|main|post|story|text)(?=$|[\s_-])", re.I)
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S)
+# The head of a story names it as a part of the text, not of the page around it.
+STORY_HEAD = re.compile(r"\b(?:article|content|entry|main|post|story|text)[_-]+header\b", re.I)
+# A quote opens a value only after an equals sign; a tag ends at the first > outside a value.
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)(?:>|\Z)", re.S)
 NAMED = re.compile(r"\b(?:id|class|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 CLOSES_PARAGRAPH = TEXT_BLOCKS | SECTIONS | {"article", "section", "main", "div", "hr", "fieldset", "address", "details"}
 MIN_LABELLED = 2_000
@@ -96,6 +100,7 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
                 if nodes[stack[k]].tag not in INLINE:
                     break
         names = " ".join(a or b or c for a, b, c in NAMED.findall(match[3])) if match[3] else ""
+        names = STORY_HEAD.sub("", names)
         hint = "around" if tag in SECTIONS or (names and AROUND.search(names)) else "main" if tag in ("article", "main") or (names and MAIN.search(names)) else ""
         nodes.append(Node(tag, stack[-1], hint, tag in SILENT or nodes[stack[-1]].silent))
         if match[3].endswith("/") and tag not in ("p", "div"):
@@ -105,11 +110,17 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
             at = close.end() if close else end
             continue
         stack.append(len(nodes) - 1)
+    if not any(n.hint == "main" for n in nodes):
+        for n in nodes:  # nothing marks the text, so it may stand anywhere on the page
+            n.hint = "main" if n.tag in WHOLE else n.hint
     return nodes, texts
 
 
 def measure(nodes: list[Node], texts: list[tuple[int, str]]) -> list[str]:
-    """What each element looks like: hint, share of text in links, length of text below it."""
+    """What each element looks like: hint, share of text in links, length of text below it.
+
+    The length of single paragraphs says nothing, as they may be short anywhere, and counts as ``-``.
+    """
     for i, text in texts:
         nodes[i].chars += len(text.strip())
     for n in nodes:
@@ -120,10 +131,27 @@ def measure(nodes: list[Node], texts: list[tuple[int, str]]) -> list[str]:
             up = nodes[n.parent]
             up.chars += n.chars
             up.linked += n.chars if n.tag == "a" else n.linked
-    size = lambda n: "-" if _kind(n.tag) == "text" else min(4, n.chars.bit_length() // 2)  # paragraphs may be short anywhere
+    size = lambda n: "-" if _kind(n.tag) == "text" else min(4, n.chars.bit_length() // 2)
     return [f"{n.hint}|{min(2, int(3 * n.linked / n.chars)) if n.chars else 3}|{size(n)}" for n in nodes]
 
 
+def measure_outside_articles(nodes: list[Node], texts: list[tuple[int, str]]) -> list[str]:
+    """As :func:`measure`, but within an article neither links nor length say anything about an element.
+
+    On a page that marks no main text, which may be short, length says nothing anywhere, and
+    links nothing about the page as a whole.
+    """
+    looks, inside = measure(nodes, texts), []
+    for i, n in enumerate(nodes):
+        inside.append(n.tag == "article" or (n.parent >= 0 and inside[n.parent]))
+        unmarked = nodes[0].hint == "main"
+        if inside[i] or (unmarked and n.tag in WHOLE):
+            looks[i] = f"{n.hint}|?|?"
+        elif unmarked:
+            looks[i] = looks[i].rpartition("|")[0] + "|?"
+    return looks
+
+
 def _kind(tag: str) -> str:
     return "text" if tag in TEXT_BLOCKS or tag in INLINE else "part" if tag in SECTIONS else "box"
 
@@ -172,6 +200,8 @@ class ContentModel:
         if look not in self.looks:
             score = [0.0, 0.0]
             for k, part in enumerate(look.split("|")):
+                if part == "?":
+                    continue
                 for y in (0, 1):
                     prior = {"around": (100, 1), "main": (1, 100)}.get(part, (5, 5))[y] if k == 0 else 5
                     score[y] += math.log((self.counts.get(f"look|{k}|{part}|{y}", 0) + prior) / (self.totals[y] + 200))
@@ -190,7 +220,8 @@ class ContentModel:
             parent[0] += up[i][0]
             parent[1] += up[i][1]
         belief = [own[0]] + [[0.0, 0.0]] * (len(nodes) - 1)
-        own[0][1] -= 5.0  # the page as a whole is no content
+        if nodes[0].hint != "main":
+            own[0][1] -= 5.0  # the page as a whole is no content
         for i in range(1, len(nodes)):
             above, e = belief[nodes[i].parent], edges[i]
             zero, one = above[0] - up[i][0], above[1] - up[i][1]
@@ -206,7 +237,7 @@ def _add(a: float, b: float) -> float:
 def main_text(page: str, model: ContentModel) -> str:
     """Text of all elements that are likelier content than not, blocks joined by one space."""
     nodes, texts = parse(page)
-    p = model.marginals(nodes, measure(nodes, texts))
+    p = model.marginals(nodes, measure_outside_articles(nodes, texts))
     kept = "".join(text if text == "\n" else html.unescape(text) for i, text in texts if text == "\n" or (p[i] > 0.5 and not nodes[i].silent))
     return " ".join(kept.split())
 
@@ -222,8 +253,12 @@ def train(pages: DataFrame, max_pages: int = MIN_LABELLED) -> dict[str, int]:
         if total:
             yield pa.RecordBatch.from_arrays([pa.array(list(total)), pa.array(list(total.values()), pa.int64())], ["event", "n"])
 
-    marked = pages.select(F.col("html").cast("string").alias("html")).where(F.col("html").contains("<article"))
-    sample = marked.orderBy(F.xxhash64("html")).limit(max_pages) if max_pages else marked
+    sample = pages.select(F.col("html").cast("string").alias("html")).where(F.col("html").contains("<article"))
+    if max_pages:
+        # Only hashes are sorted; the chosen pages are fetched after that, copies once.
+        sample = sample.withColumn("h", F.xxhash64("html"))
+        chosen = sample.select("h").distinct().orderBy("h").limit(max_pages)
+        sample = sample.join(F.broadcast(chosen), "h", "left_semi").groupBy("h").agg(F.first("html").alias("html")).select("html")
     rows: Iterable = sample.mapInArrow(run, "event string, n long").groupBy("event").agg(F.sum("n").alias("n")).collect()
     return {r["event"]: r["n"] for r in rows}  # one entry for each event the model knows
 

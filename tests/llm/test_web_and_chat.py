@@ -108,3 +108,23 @@ def test_turns_continue_across_blocks(spark):
     roles = [(1, k, "User: a" if k == 0 else "Bot: b" if k == 600 else "more", "user" if k < 600 else "assistant") for k in range(1100)]
     turns = transcripts.canonical_turns(spark.createDataFrame(roles, "transcript_id long, line_no long, line string, role string"))
     assert [(r.first_line, r.role, r.n_lines) for r in turns.orderBy("first_line").collect()] == [(0, "user", 600), (600, "assistant", 500)]
+
+
+def test_text_of_an_article_does_not_depend_on_its_markup(spark):
+    """Pages made up for this test, with a menu and a footer around each text."""
+    around = "<html><body><nav><a href='/'>Home</a></nav>{}<footer>Legal notice</footer></body></html>"
+    cases = {
+        "<article><p><a href='x'>One long linked line of quite a few words</a></p><p><a href='y'>All link</a></p></article>":
+            "One long linked line of quite a few words All link",
+        "<article><p>Only this.</p></article>": "Only this.",
+        "<article><div class='story-header'><p>Lead.</p></div><p>Body.</p></article>": "Lead. Body.",
+        "<article><p class=\"a\"\">First.</p><p title='x > y'>Second.</p></article>": "First. Second.",
+        "<article><p>super<wbr>cali fra<img src='a.png'>gile</p></article>": "supercali fragile",
+        "<article><p>Text.</p><div class='comments'><p>Great!</p></div></article>": "Text.",
+        "<p>No article at all.</p>": "No article at all.",
+    }
+    pages = [(i, None, around.format(page)) for i, page in enumerate(cases)] + [(99, None, "<p>Bare.")]
+    rows = html_content.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in rows} == dict(enumerate(cases.values())) | {99: "Bare."}
+    empty = spark.createDataFrame([], "page_id long, url string, html string")
+    assert html_content.extract_main_text(empty).count() == 0
