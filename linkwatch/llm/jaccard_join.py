@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from linkwatch.llm.hashing import mix, shingle_sets
 from linkwatch.operators.graph import component_labels
-from linkwatch.runtime import checked_broadcast, stored
+from linkwatch.runtime import checked_broadcast, discard, stored
 
 SMALL_REGION = 48
 PIVOTS = 4
@@ -129,7 +129,8 @@ def _measured(pairs: DataFrame, sets: DataFrame, percent: int = 0) -> DataFrame:
             (F.col("common") + F.size(F.array_intersect("gx", "gy"))).alias("common"),
             (F.col("seen_x") + F.size("gx")).alias("seen_x"), (F.col("seen_y") + F.size("gy")).alias("seen_y"),
         )
-        pairs = stored(compared.where(100 * most >= percent * (F.col("nx") + F.col("ny") - most)), "compared")
+        before, pairs = pairs, stored(compared.where(100 * most >= percent * (F.col("nx") + F.col("ny") - most)), "compared")
+        discard(before)
     return pairs.select("x", "y", "common", (F.col("nx") + F.col("ny") - F.col("common")).alias("joint"))
 
 
@@ -176,14 +177,20 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     # One partner for each document first: its link settles most of the document's other pairs.
     nearest = pairs.groupBy("y").agg(F.min("x").alias("x")).select("x", "y")
-    links = stored(_linked(_measured(nearest, sets, percent), percent), "links")
-    rest = _crossing(pairs.join(nearest, ["x", "y"], "left_anti"), _labels(links))
-    links = stored(links.union(_linked(_measured(rest, sets, percent), percent)), "links")
+    first_links = stored(_linked(_measured(nearest, sets, percent), percent), "links")
+    rest = _crossing(pairs.join(nearest, ["x", "y"], "left_anti"), _labels(first_links))
+    links = stored(first_links.union(_linked(_measured(rest, sets, percent), percent)), "links")
+    # What later steps no longer read goes at once; the labels below are stored by themselves.
+    for unused in (pairs, first_links):
+        discard(unused)
     labels = _pivot_rounds(regions, sets, links, percent)
+    brief = stored(table.select("doc_id", "n_shingles", "s1", "s2"), "documents")
+    for unused in (shared, sets, links, table):
+        discard(unused)
     members = classes.join(labels, classes["rep"] == labels["vertex"], "left").select(
         "s1", "s2", "n_shingles", F.coalesce("component", "rep").alias("component_id")
     )
-    return table.select("doc_id", "n_shingles", "s1", "s2").join(members, ["s1", "s2", "n_shingles"], "left").select(
+    return brief.join(members, ["s1", "s2", "n_shingles"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 

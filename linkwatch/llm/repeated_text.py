@@ -274,3 +274,32 @@ def remove_repeats(docs: DataFrame, length: int = 50, with_text: bool = True) ->
     return docs.join(spans, "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(
         _apply(length, with_text), "doc_id long, n_bytes long, n_removed long, n_spans long, kept string"
     )
+
+
+def _cut_rows(length: int, text_column: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *columns, runs = batch.columns
+            texts, removed = columns[text_column].to_pylist(), [0] * batch.num_rows
+            for k in np.flatnonzero(runs.is_valid().to_numpy(zero_copy_only=False)).tolist():
+                body = (texts[k] or "").encode()
+                start, end = _covered(runs[k].values.to_numpy(), length)
+                cuts = [0, *np.stack((start, end), 1).ravel().tolist(), len(body)]
+                texts[k] = b"".join(body[a:b] for a, b in zip(cuts[::2], cuts[1::2])).decode(errors="ignore")
+                removed[k] = int((end - start).sum())
+            columns[text_column] = pa.array(texts, pa.string())
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(removed, pa.int64())], [*batch.schema.names[:-1], "n_removed"])
+
+    return run
+
+
+def cut_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
+    """``docs`` with all its columns, repeats cut out of ``text`` as in :func:`remove_repeats`, and ``n_removed`` bytes.
+
+    Only the places to cut travel to the documents, which are read once more for it.
+    """
+    columns = [c for c in docs.columns if c != "n_removed"]
+    spans = repeated_spans(docs, length).select(F.col("doc_id").alias("_of"), "runs")
+    joined = docs.join(spans, F.col("doc_id") == F.col("_of"), "left").select(*columns, "runs")
+    schema = docs.select(*columns, F.lit(0).cast("long").alias("n_removed")).schema
+    return joined.mapInArrow(_cut_rows(length, columns.index("text")), schema)
