@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _MAX_STEPS = 2000
-_TOLERANCE = 1e-10
+_TOLERANCE = 1e-8
+# Combinations are few; a step over them should not start more tasks than it needs.
+_ROWS_PER_TASK = 50_000
 
 
 def categorical_odds(df: DataFrame, features: list[str], outcome: str, reg: float = 0.01) -> DataFrame:
@@ -49,7 +51,7 @@ def categorical_odds(df: DataFrame, features: list[str], outcome: str, reg: floa
                 OneHotEncoder(inputCols=[f"{n}_index" for n in names], outputCols=[f"{n}_flags" for n in names], dropLast=False),
                 VectorAssembler(inputCols=[f"{n}_flags" for n in names], outputCol="features"),
                 LogisticRegression(weightCol="n", regParam=reg, standardization=False, tol=_TOLERANCE, maxIter=_MAX_STEPS),
-            ]).fit(counts)
+            ]).fit(counts.coalesce(counts.count() // _ROWS_PER_TASK + 1))
             index, model = steps.stages[0], steps.stages[-1]
             if model.summary.totalIterations >= _MAX_STEPS:
                 raise RuntimeError(f"the weights did not settle within {_MAX_STEPS} steps")
