@@ -30,6 +30,9 @@ from linkwatch.runtime import stored
 
 ANCHOR = 16
 BUCKET_BYTES = 16_000_000
+# Text cut out at once, and strings sorted at once; both bound the memory of a task.
+CUT_BYTES = 1_000_000
+SORT_STRINGS = 250_000
 RUNS = "bucket int, s binary, k1 binary, k2 binary, doc binary, run binary"
 _SHIFT = np.int64(256)
 
@@ -150,48 +153,85 @@ def _classify(table: pa.Table) -> pa.Table:
 def _cut_runs(length: int, buckets: int):
     """Text of the open runs with the bucket of their anchor."""
 
+    def dealt(doc: list[int], begin: list[int], text: list[bytes]) -> pa.RecordBatch:
+        raw = np.frombuffer(b"".join(text), dtype=np.uint8)
+        offs = np.concatenate(([0], np.cumsum([len(t) for t in text])))
+        _, _, _, grams = anchored_runs(raw, offs, length)
+        where = (grams % np.uint64(buckets)).astype(np.int32)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(where), pa.array(doc, pa.int64()), pa.array(begin, pa.int64()), pa.array(text, pa.binary())],
+            ["bucket", "doc_id", "start", "piece"],
+        )
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            where, doc, begin, text = [], [], [], []
-            for i, body, runs in zip(*(batch.column(k).to_pylist() for k in range(3))):
+            doc, begin, text, size = [], [], [], 0
+            for k in range(batch.num_rows):
+                i, body, runs = (batch.column(c)[k].as_py() for c in range(3))
                 body = (body or "").encode()
                 for r in runs:
                     start, count = divmod(r, 256)
                     doc.append(i)
                     begin.append(start)
                     text.append(body[start : start + count + length - 1])
-            if not text:
-                continue
-            raw = np.frombuffer(b"".join(text), dtype=np.uint8)
-            offs = np.concatenate(([0], np.cumsum([len(t) for t in text])))
-            _, _, _, grams = anchored_runs(raw, offs, length)
-            where = (grams % np.uint64(buckets)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(where), pa.array(doc, pa.int64()), pa.array(begin, pa.int64()), pa.array(text, pa.binary())],
-                ["bucket", "doc_id", "start", "piece"],
-            )
+                    size += len(text[-1])
+                    if size >= CUT_BYTES:
+                        yield dealt(doc, begin, text)
+                        doc, begin, text, size = [], [], [], 0
+            if text:
+                yield dealt(doc, begin, text)
 
     return run
 
 
+def _string_parts(raw: np.ndarray, offs: np.ndarray, counts: np.ndarray, length: int, parts: int) -> np.ndarray:
+    """Part of each string of the pieces, by its hash, so that equal strings share a part."""
+    found = []
+    ends = np.cumsum(counts)
+    a = 0
+    while a < len(counts):
+        b = max(a + 1, int(np.searchsorted(ends, ends[a] + SORT_STRINGS)))
+        first, last = offs[a], offs[b - 1] + counts[b - 1] + length - 1
+        inner = np.arange(counts[a:b].sum()) - np.repeat(ends[a:b] - counts[a:b] - (ends[a] - counts[a]), counts[a:b])
+        start = np.repeat(offs[a:b] - first, counts[a:b]) + inner
+        found.append((span_hashes(raw[first:last], start, start + length) % np.uint64(parts)).astype(np.int32))
+        a = b
+    return np.concatenate(found)
+
+
 def _sorted_repeats(length: int):
-    """Strings of the open runs that also start in a smaller document, by suffix order."""
+    """Strings of the open runs that also start in a smaller document, by suffix order.
+
+    A passage that very many documents share brings all its strings to one bucket; they are
+    sorted part by part, so that memory does not grow with their number.
+    """
 
     def run(table: pa.Table) -> pa.Table:
         pieces = table.column("piece").to_pylist()
         raw = np.frombuffer(b"".join(pieces), dtype=np.uint8)
         sizes = np.array([len(p) for p in pieces])
+        del pieces
         offs = np.cumsum(sizes) - sizes
         counts = sizes - length + 1
-        of = np.repeat(np.arange(len(pieces)), counts)
-        inner = np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts)
-        order, group = sort_suffixes(raw, offs[of] + inner, length)
-        doc = table.column("doc_id").to_numpy()[of[order]]
-        first = np.flatnonzero(np.diff(group, prepend=-1))
-        lowest = np.repeat(np.minimum.reduceat(doc, first), np.diff(np.append(first, len(doc))))
-        hit = doc > lowest
-        start = (table.column("start").to_numpy()[of] + inner)[order][hit]
-        return _by_document(doc[hit], start * _SHIFT + 1, np.zeros(int(hit.sum()), dtype=bool))
+        before = np.cumsum(counts) - counts
+        docs, starts = table.column("doc_id").to_numpy(), table.column("start").to_numpy()
+        parts = int(counts.sum()) // SORT_STRINGS + 1
+        part = _string_parts(raw, offs, counts, length, parts) if parts > 1 else np.zeros(int(counts.sum()), np.int32)
+        found = []
+        for p in range(parts):
+            strings = np.flatnonzero(part == p)
+            if not len(strings):
+                continue
+            of = np.searchsorted(before, strings, side="right") - 1
+            inner = strings - before[of]
+            order, group = sort_suffixes(raw, offs[of] + inner, length)
+            doc = docs[of[order]]
+            first = np.flatnonzero(np.diff(group, prepend=-1))
+            lowest = np.repeat(np.minimum.reduceat(doc, first), np.diff(np.append(first, len(doc))))
+            hit = doc > lowest
+            start = (starts[of] + inner)[order][hit]
+            found.append(_by_document(doc[hit], start * _SHIFT + 1, np.zeros(int(hit.sum()), dtype=bool)))
+        return pa.concat_tables(found)
 
     return run
 

@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -254,3 +255,30 @@ def test_words_with_a_shared_number_have_their_own_probability(spark):
 ])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_passages_shared_by_many_documents_are_cut_and_sorted_in_parts(monkeypatch):
+    """Neither step may hold all strings of a common passage, or of a batch of documents, at once."""
+    rng = random.Random(8)
+    shared = "a line that every document made up for this test holds"
+    texts = [f"{prose(rng, 4)} {shared} {prose(rng, 4)}" for _ in range(300)] * 2
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array(range(len(texts))), pa.array(texts), pa.array([[k * 256 + 1 for k in range(len(t) - 49)] for t in texts])],
+        ["doc_id", "text", "open_runs"],
+    )
+    monkeypatch.setattr(repeated_text, "CUT_BYTES", 10_000)
+    monkeypatch.setattr(repeated_text, "SORT_STRINGS", 2_000)
+    cut = list(repeated_text._cut_runs(50, 1)([batch]))
+    assert max(b.column("piece").nbytes for b in cut) < 12_000
+    sizes = []
+    sort = repeated_text.sort_suffixes
+    monkeypatch.setattr(repeated_text, "sort_suffixes", lambda raw, starts, depth: sizes.append(len(starts)) or sort(raw, starts, depth))
+    got = repeated_text._sorted_repeats(50)(pa.Table.from_batches(cut))
+    first = {}
+    for i, t in enumerate(texts):
+        for k in range(len(t) - 49):
+            first.setdefault(t[k : k + 50], i)
+    expected = {(i, k * 256 + 1) for i, t in enumerate(texts) for k in range(len(t) - 49) if first[t[k : k + 50]] < i}
+    found = [(i, r) for i, runs in zip(got["doc_id"].to_pylist(), got["runs"].to_pylist()) for r in runs]
+    assert len(found) == len(expected) and set(found) == expected
+    assert sum(sizes) == sum(len(t) - 49 for t in texts) and max(sizes) < 6_000
