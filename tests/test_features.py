@@ -165,3 +165,14 @@ def test_vector_index_and_quantiles(spark, sf001):
         assert lo - 0.001 * n - 1 <= q * n <= hi + 0.001 * n + 1
     assert sum(r["count"] for r in rows) == n
     assert rows[0].lower is None and rows[2].upper is None
+
+
+def test_ngrams_make_their_tokens_once_per_row(spark):
+    """Random tokens differ each time they are made, so neighbouring pairs agree only if all come from one list."""
+    from pyspark.sql import functions as F
+
+    from linkwatch.operators import features as ft
+
+    tokens = F.array(*[F.uuid() for _ in range(6)])
+    pairs = [p.split(" ") for p in spark.range(1).select(ft.ngrams(tokens).alias("g")).first().g]
+    assert len(pairs) == 5 and all(a[1] == b[0] for a, b in zip(pairs, pairs[1:]))
