@@ -176,3 +176,10 @@ def test_ngrams_make_their_tokens_once_per_row(spark):
     tokens = F.array(*[F.uuid() for _ in range(6)])
     pairs = [p.split(" ") for p in spark.range(1).select(ft.ngrams(tokens).alias("g")).first().g]
     assert len(pairs) == 5 and all(a[1] == b[0] for a, b in zip(pairs, pairs[1:]))
+
+
+def test_chi_square_of_counts_in_the_millions(spark, tmp_path):
+    rows = "SELECT if(id < 10, 'R', 'A') l_returnflag, int(id % 2) l_linenumber, 0.0D l_tax, 0.0D l_discount FROM range(5000000)"
+    spark.sql(rows).write.parquet(str(tmp_path / "lineitem.parquet"))
+    got = {r.feature: r for r in fj.chi_sq_select(spark, str(tmp_path)).collect()}
+    assert got["l_linenumber"].df == 1 and abs(got["l_linenumber"].statistic) < 1e-6
