@@ -183,3 +183,21 @@ def test_chi_square_of_counts_in_the_millions(spark, tmp_path):
     spark.sql(rows).write.parquet(str(tmp_path / "lineitem.parquet"))
     got = {r.feature: r for r in fj.chi_sq_select(spark, str(tmp_path)).collect()}
     assert got["l_linenumber"].df == 1 and abs(got["l_linenumber"].statistic) < 1e-6
+
+
+def test_pair_affinity_over_several_blocks(spark):
+    from linkwatch.operators import features as ft
+
+    rng = np.random.default_rng(3)
+    vectors = {i: rng.normal(size=4 if i % 7 else 3).tolist() for i in range(60)}
+    df = spark.createDataFrame([*vectors.items(), (None, [0.0] * 4), (5, vectors[5])], "vec_id long, v array<double>")
+    got = ft.pair_affinities(df, "vec_id", "v", 1.0, block_rows=9).collect()
+    ids = [*vectors, 5]
+    expected = sorted((a, b) for a in ids for b in ids if a < b)
+    assert sorted((r.src, r.dst) for r in got) == expected
+    for r in got:
+        a, b = vectors[r.src], vectors[r.dst]
+        if len(a) != len(b):
+            assert r.similarity is None
+        else:
+            assert abs(r.similarity - math.exp(-sum((x - y) ** 2 for x, y in zip(a, b)) / 2)) < 1e-14
