@@ -185,6 +185,22 @@ def test_chi_square_of_counts_in_the_millions(spark, tmp_path):
     assert got["l_linenumber"].df == 1 and abs(got["l_linenumber"].statistic) < 1e-6
 
 
+def test_count_vectors_move_no_documents(spark, tmp_path):
+    """Rows with one id are one document; no shuffle but those of ids, sums and vocabulary terms."""
+    rows = [(1, "a a b c"), (1, "a d"), (2, "b c"), (3, "b d d"), (None, "c a"), (None, "c"), (4, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    counted = fj.count_vectors(spark, str(tmp_path), 3, 2)
+    got = {(r.doc_id, r.term): (r.term_index, r["count"]) for r in counted.collect()}
+    # Totals: a 4, c 4, b 3, d 3.
+    assert got == {
+        (1, "a"): (0, 3.0), (None, "a"): (0, 1.0), (1, "c"): (1, 1.0), (2, "c"): (1, 1.0), (None, "c"): (1, 2.0),
+        (1, "b"): (2, 1.0), (2, "b"): (2, 1.0), (3, "b"): (2, 1.0),
+    }
+    # Terms are joined to the vocabulary before they are grouped by document.
+    plan = counted._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert plan[0].startswith("Aggregate [doc_id") and "Join" in "".join(plan[1:3])
+
+
 def test_pair_affinity_over_several_blocks(spark):
     from linkwatch.operators import features as ft
 
