@@ -12,10 +12,12 @@ two numbers come from texts that are labelled as good.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkwatch.runtime import stored
+from linkwatch.runtime import discard, stored
 
 WHITE = r"[\x20\x09-\x0D]+"
 # Frequent function words of English, French, German and Spanish.
@@ -28,8 +30,6 @@ COMMON_WORDS = [
 # Upper case, digits, sentence punctuation, other ASCII signs, letters beyond ASCII; the rest is the sixth class.
 CHARACTER_CLASSES = [r"\p{Lu}", r"\p{Nd}", r"[.,;:!?'\"()\-]", r"[#*$%&|<>@=_+~/\\\[\]{}^`]", r"[^\x00-\x7F]"]
 WINDOW = 8
-MAX_LABELLED = 20_000
-
 
 # The good text that sets the limit must itself pass.
 ROUNDING = 1e-9
@@ -127,10 +127,11 @@ def distance_limit(good: DataFrame, share: float) -> DataFrame:
     """
     root = F.sqrt("n_words")
     floor = good.agg(F.regr_intercept(F.col("distance"), 1 / root).alias("floor"))
-    above = good.crossJoin(F.broadcast(floor)).withColumn("noise", (F.col("distance") - F.col("floor")) * root)  # one row
-    return above.agg(
-        F.first("floor").alias("floor"), F.expr(f"percentile_disc({share}) within group (order by noise)").alias("noise")
-    )
+    above = good.crossJoin(F.broadcast(floor)).select(((F.col("distance") - F.col("floor")) * root).alias("noise"))  # one row
+    # The limit is the highest noise but for the few texts that may lie beyond it, so only those are gathered.
+    texts = good.count()
+    highest = above.orderBy(F.desc("noise")).limit(texts - math.ceil(share * texts) + 1)
+    return floor.crossJoin(highest.agg(F.min("noise").alias("noise")))
 
 
 def judge_quality(
@@ -154,27 +155,27 @@ def judge_quality(
     with ``labels``, are marked as good.
 
     ``labels`` (``doc_id``, ``quality``) marks good documents with 1. The limit on the sum of
-    both distances is set so that ``good_share`` of them pass; it uses up to ``MAX_LABELLED``
-    labels, chosen by hash. Only without usable labels do the fixed limits
-    ``max_char_distance`` and ``max_word_distance`` hold.
+    both distances is set so that ``good_share`` of them pass. Only without usable labels do the
+    fixed limits ``max_char_distance`` and ``max_word_distance`` hold.
     """
     counts = stored(text_counts(docs), "counts")
     repeats = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     passed = counts.where((F.col("n_words") >= min_words) & ~repeats)
     if labels is not None:
-        passed = passed.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
+        marked = labels.where("quality = 1").select("doc_id")
+        passed = passed.join(marked, "doc_id", "left_semi")
     references = F.broadcast(language_references(passed))  # one row
     nearest = lambda name: F.coalesce(
         F.array_min(F.transform("refs", lambda r: js_distance(F.col(name), r[name]))), F.lit(0.0)
     )
-    measured = lambda part: part.crossJoin(references).withColumns({"char_distance": nearest("chars"), "word_distance": nearest("common")})
     distance = F.col("char_distance") + F.col("word_distance")
     usual = (F.col("char_distance") <= max_char_distance) & (F.col("word_distance") <= max_word_distance)
-    judged = measured(counts)
+    measured = counts.crossJoin(references).withColumns({"char_distance": nearest("chars"), "word_distance": nearest("common")})
+    judged = stored(measured.drop("lang", "chars", "common", "refs"), "distances")
+    discard(counts)
     if labels is not None:
-        chosen = labels.where("quality = 1").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED)
-        good = counts.where((F.col("n_words") >= guard_words) & ~repeats).join(F.broadcast(chosen), "doc_id", "left_semi")
-        limit = distance_limit(measured(good).select("n_words", distance.alias("distance")), good_share)
+        good = judged.where((F.col("n_words") >= guard_words) & ~repeats).join(marked, "doc_id", "left_semi")
+        limit = distance_limit(good.select("n_words", distance.alias("distance")), good_share)
         judged = judged.crossJoin(F.broadcast(limit))  # one row
         usual = F.coalesce(distance <= F.col("floor") + F.col("noise") / F.sqrt("n_words") + ROUNDING, usual)
     return (
