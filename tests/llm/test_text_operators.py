@@ -282,3 +282,15 @@ def test_passages_shared_by_many_documents_are_cut_and_sorted_in_parts(monkeypat
     found = [(i, r) for i, runs in zip(got["doc_id"].to_pylist(), got["runs"].to_pylist()) for r in runs]
     assert len(found) == len(expected) and set(found) == expected
     assert sum(sizes) == sum(len(t) - 49 for t in texts) and max(sizes) < 6_000
+
+
+def test_limit_holds_for_all_texts_labelled_as_good(spark):
+    """However many good texts there are, the one that strays furthest counts as well."""
+    n = 20_400
+    ids = spark.range(n).select(F.col("id").alias("doc_id"))
+    odd = ids.orderBy(F.xxhash64("doc_id").desc()).first().doc_id
+    usual = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(50) + F.col("doc_id") % 7), lambda i: F.concat(F.lit("the word"), i * (F.col("doc_id") + 1))), " ")
+    strange = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(60)), lambda i: F.concat(F.lit("ÄÖ!?"), i)), " ")
+    docs = ids.select("doc_id", F.when(F.col("doc_id") == odd, strange).otherwise(usual).alias("text"), F.lit("en").alias("lang"))
+    got = quality.judge_quality(docs, ids.withColumn("quality", F.lit(1)), good_share=1.0)
+    assert got.where("not kept").count() == 0
