@@ -6,6 +6,7 @@ import tempfile
 
 from linkwatch.operators import monitor as mon
 from linkwatch.plans import monitor_jobs as mj
+from linkwatch.sources.store import read_range
 from linkwatch.streaming import monitor as sm
 from tests.sqlcheck import rows_of_spark
 
@@ -23,7 +24,7 @@ def test_stream_equals_replay_across_batches_and_restart(spark, sf001, tmp_path)
     job_tables = work + "/tables"
     for name in mon.MEASUREMENTS:
         streamed = rows_of_spark(spark.read.parquet(f"{job_tables}/{name}").drop("hour_id"))
-        replayed = rows_of_spark(spark.read.parquet(f"{replay_dir}/{name}").drop("day_id"))
+        replayed = rows_of_spark(read_range(spark, f"{replay_dir}/{name}").drop("day_id"))
         assert streamed == replayed, name
     rejected = spark.read.parquet(job_tables + "/rejected_messages").drop("_batch")
     assert rows_of_spark(rejected) == rows_of_spark(mj.rejected_messages(spark, sf001))
@@ -37,10 +38,10 @@ def test_replay_twice_is_stable_and_refuses_unaligned(spark, sf001, tmp_path):
     store = str(tmp_path / "m")
     start, end = dt.datetime(2026, 3, 3, 10, 0), dt.datetime(2026, 3, 4, 12, 30)
     one = rows_of_spark(mj.measurement_replay(spark, sf001, start, end, store_dir=store))
-    whole_before = rows_of_spark(spark.read.parquet(store + "/total_fail"))
+    whole_before = rows_of_spark(read_range(spark, store + "/total_fail"))
     two = rows_of_spark(mj.measurement_replay(spark, sf001, start, end, store_dir=store))
     assert one == two
-    assert rows_of_spark(spark.read.parquet(store + "/total_fail")) == whole_before
+    assert rows_of_spark(read_range(spark, store + "/total_fail")) == whole_before
     with pytest.raises(ValueError):
         mj.measurement_replay(spark, sf001, dt.datetime(2026, 3, 3, 10, 0, 30), end, store_dir=store)
 
