@@ -129,6 +129,25 @@ def test_clusterings_assign_every_row(spark, sf001):
     assert mj.power_iteration_clustering(spark, sf001).count() == n
 
 
+def test_power_iteration_equals_the_whole_affinity_matrix(spark):
+    from linkwatch.operators import affinity
+
+    rng = np.random.default_rng(5)
+    vectors = {i: (rng.normal(size=4) * 0.4 + 9 * (i % 3)).tolist() for i in range(90)} | {90: [1.0, 2.0]}
+    df = spark.createDataFrame([*vectors.items(), (None, [0.0] * 4), (5, vectors[5])], "vec_id long, v array<double>")
+    start, three = ({r.id: r.value for r in affinity.power_iteration(df, "vec_id", "v", 1.0, n, block_rows=4).collect()} for n in (0, 3))
+    assert set(start) == set(three) == set(vectors)
+    x = np.array([vectors[i] for i in range(90)])
+    weights = np.exp(-((x[:, None] - x) ** 2).sum(-1) / 2) * (1 - np.eye(90))
+    value = np.array([start[i] for i in range(91)])
+    for _ in range(3):
+        value[:90] = weights @ value[:90] / weights.sum(1)
+        value /= np.abs(value).sum()
+    assert np.allclose([three[i] for i in range(91)], value, rtol=1e-9, atol=1e-12)
+    groups = {r.id: r.cluster for r in affinity.affinity_clusters(df.where("vec_id < 90"), "vec_id", "v", 1.0, 3, block_rows=4).collect()}
+    assert len({(i % 3, c) for i, c in groups.items()}) == 3 == len(set(groups.values()))
+
+
 def test_clusterings_return_their_models(spark, sf001):
     vectors = {r.vec_id: np.array(r.v) for r in mj.labelled_vectors(spark, sf001).collect()}
     rows = mj.kmeans(spark, sf001).collect()
