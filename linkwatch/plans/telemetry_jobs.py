@@ -31,16 +31,19 @@ def records_per_batch(spark: SparkSession, tables_dir: str, seconds: int = 2) ->
 def active_devices_sliding(
     spark: SparkSession, tables_dir: str, size: int = 15, slide: int = 2
 ) -> DataFrame:
-    """Distinct devices and keyed records per sliding window; devices are first reduced per pane."""
+    """Distinct devices and keyed records per sliding window.
+
+    Devices are first reduced per pane. A device counts in a window with the first of its panes
+    there, the one whose predecessor lies before the window; so counts are added up by window
+    alone, and no table of windows and devices is built.
+    """
     keyed = records(spark, tables_dir).where(F.col("msg_key").isNotNull())
     pane = math.gcd(size, slide)
     panes = win.pane_counts(keyed, "kafka_ts", ["msg_key"], pane, [F.count(F.lit(1)).alias("n")])
-    per_window = win.fan_out(panes, size, slide, pane).groupBy("window_start", "window_end", "msg_key").agg(
-        F.sum("n").alias("n")
-    )
-    return per_window.groupBy("window_start", "window_end").agg(
-        F.count(F.lit(1)).alias("devices"), F.sum("n").cast("long").alias("records")
-    )
+    before = F.lag("_pane").over(Window.partitionBy("msg_key").orderBy("_pane"))
+    windows = win.fan_out(panes.select("_pane", "n", before.alias("before")), size, slide, pane)
+    first = F.col("before").isNull() | (F.col("before") < F.col("window_start"))
+    return windows.groupBy("window_start", "window_end").agg(F.count_if(first).alias("devices"), F.sum("n").cast("long").alias("records"))
 
 
 def _keyed_hours(spark, tables_dir):

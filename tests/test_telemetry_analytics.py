@@ -73,3 +73,9 @@ def test_heavy_servers_exact_and_sketch(spark, sf001):
 )
 def test_matches_sql_on_odd_rows(spark, odd_dir, fn, sql):
     assert_same(fn(spark, odd_dir), odd_dir, sql)
+
+
+def test_windows_are_not_grouped_by_device(spark, sf001):
+    plan = tj.active_devices_sliding(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    windows, panes = plan.split("Generate explode", 1)
+    assert "Aggregate [window_start" in windows and "msg_key" not in windows and "msg_key" in panes
