@@ -9,7 +9,7 @@ asked rounds or when nothing changes (one small count per round on the driver).
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkwatch.runtime import cut_lineage, discard, stored
@@ -59,7 +59,42 @@ def pagerank(edges: DataFrame, iters: int = 10, reset: float = 0.15) -> DataFram
     return ranks.crossJoin(F.broadcast(total))
 
 
-def converged_pagerank(edges: DataFrame, tol: float = 1e-3, reset: float = 0.15, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def _both_ways(edges: DataFrame) -> DataFrame:
+    """Distinct links with every one of them also reversed."""
+    known = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    ordered = canonical_edges(known.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")))
+    ends = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    return ordered.select(F.explode(F.array_distinct(ends)).alias("e")).select("e.*")
+
+
+def _conjugate_ranks(state: DataFrame, received, reset: float, tol: float) -> DataFrame:
+    """The ranks of a graph whose links all run both ways, by conjugate gradients.
+
+    Divided by the degrees, the equations of such a graph are symmetric. ``rest`` is what the
+    ranks so far miss in their equations; each round moves all ranks along one direction
+    ``step``, as far as it helps, and never needs that direction again.
+    """
+    state, before = state.withColumn("step", F.col("rest")), None
+    size = F.sum(F.col("rest") ** 2 / F.col("degree"))
+    open_, left = state.agg(size, F.max(F.abs("rest"))).first()
+    while left is not None and left > tol:
+        share = F.col("step") * (1 - reset) / F.col("degree")
+        got = received(state, share)
+        change = (F.col("step") - F.coalesce("received", F.lit(0.0))).alias("change")
+        moved = stored(state.join(got, state["vertex"] == got["dst"], "left").select(*state.columns, change), "ranks")
+        if before is not None:
+            discard(before)
+        before = moved
+        far = open_ / moved.agg(F.sum(F.col("step") * F.col("change") / F.col("degree"))).first()[0]
+        state = moved.withColumns({"rank": F.col("rank") + far * F.col("step"), "rest": F.col("rest") - far * F.col("change")}).drop("change")
+        last, (open_, left) = open_, state.agg(size, F.max(F.abs("rest"))).first()
+        state = state.withColumn("step", F.col("rest") + open_ / last * F.col("step"))
+    return state
+
+
+def converged_pagerank(
+    edges: DataFrame, tol: float = 1e-3, reset: float = 0.15, links_per_task: int = LINKS_PER_TASK, both_ways: bool = False
+) -> DataFrame:
     """``vertex, rank, total_rank``: ranks within a share of ``tol / reset`` of the exact solution.
 
     The solution is ``rank(v) = reset + (1 - reset) * sum of rank(u) / outdegree(u)`` over the
@@ -70,8 +105,10 @@ def converged_pagerank(edges: DataFrame, tol: float = 1e-3, reset: float = 0.15,
     itself, however the links run; so the loop needs no limit on its rounds.
 
     Links stay dealt to tasks by their source between rounds; only what is passed on moves.
+
+    With ``both_ways`` every link also counts in reverse. Such graphs need far fewer rounds.
     """
-    links = canonical_edges(edges)
+    links = _both_ways(edges) if both_ways else canonical_edges(edges)
     degrees = links.groupBy("src").agg(F.count(F.lit(1)).alias("degree"))
     degrees = degrees.withColumn("parts", F.ceil(F.col("degree") / links_per_task).cast("int"))
     vertices = links.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct()
@@ -83,15 +120,20 @@ def converged_pagerank(edges: DataFrame, tol: float = 1e-3, reset: float = 0.15,
     )
     n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = links.join(degrees, "src").select("src", F.pmod(F.xxhash64("dst"), F.col("parts")).cast("int").alias("part"), "dst")
-    dealt = stored(dealt, "links").repartition(n, "src", "part").persist(StorageLevel.MEMORY_AND_DISK)
+    dealt = stored(dealt, "links").repartition(n, "src", "part").sortWithinPartitions("src", "part").persist(StorageLevel.MEMORY_AND_DISK)
     moving = F.col("rest") > tol
+
+    def received_from(senders: DataFrame, share: Column) -> DataFrame:
+        passed = senders.where(F.col("parts").isNotNull()).select(
+            F.col("vertex").alias("src"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), share.alias("share")
+        )
+        return dealt.join(passed, ["src", "part"]).groupBy("dst").agg(F.sum("share").alias("received"))
+
     try:
-        while state.where(moving).limit(1).count():
-            passed = state.where(moving & F.col("parts").isNotNull()).select(
-                F.col("vertex").alias("src"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
-                (F.col("rest") * (1 - reset) / F.col("degree")).alias("share"),
-            )
-            received = dealt.join(passed, ["src", "part"]).groupBy("dst").agg(F.sum("share").alias("received"))
+        if both_ways:
+            state = _conjugate_ranks(state, received_from, reset, tol)
+        while not both_ways and state.where(moving).limit(1).count():
+            received = received_from(state.where(moving), F.col("rest") * (1 - reset) / F.col("degree"))
             kept = F.when(moving, 0.0).otherwise(F.col("rest"))
             before, state = state, stored(
                 state.join(received, state["vertex"] == received["dst"], "left").select(

@@ -19,14 +19,10 @@ def customer_part_ranks(spark: SparkSession, tables_dir: str, tol: float = 1e-3)
     orders = read_table(spark, tables_dir, "orders").select("o_orderkey", "o_custkey")
     # Customers get even, parts odd numbers, so that equal keys stay apart.
     pairs = lines.join(orders, lines["l_orderkey"] == orders["o_orderkey"]).select(
-        (F.col("o_custkey").cast("long") * 2).alias("customer"), (F.col("l_partkey").cast("long") * 2 + 1).alias("part")
-    ).where(F.col("customer").isNotNull() & F.col("part").isNotNull()).distinct()
-    edges = pairs.select(F.explode(F.array(
-        F.struct(F.col("customer").alias("src"), F.col("part").alias("dst")),
-        F.struct(F.col("part").alias("src"), F.col("customer").alias("dst")),
-    )).alias("e")).select("e.*")
+        (F.col("o_custkey").cast("long") * 2).alias("src"), (F.col("l_partkey").cast("long") * 2 + 1).alias("dst")
+    )
     is_part = F.pmod("vertex", F.lit(2)) == 1
-    return graph.converged_pagerank(edges, tol).select(
+    return graph.converged_pagerank(pairs, tol, both_ways=True).select(
         F.when(is_part, "part").otherwise("customer").alias("kind"),
         F.shiftright("vertex", 1).alias("id"), "rank", "total_rank",
     )

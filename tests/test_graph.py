@@ -131,5 +131,21 @@ def test_converged_pagerank_is_near_the_solution(edges, links_per_task):
     assert all(abs(r.total_rank - sum(x.rank for x in rows)) < 1e-9 for r in rows)
 
 
+def test_converged_pagerank_both_ways_takes_few_rounds(spark, monkeypatch):
+    pairs = {(i, j) for i in range(0, 40, 2) for j in range(1, 30, 2) if (i * j + i) % 7 < 3} | {(50, 50), (50, 51)}
+    links = pairs | {(b, a) for a, b in pairs}
+    degree = {v: sum(a == v for a, _ in links) for v, _ in links}
+    ranks = dict.fromkeys(degree, 1.0)
+    for _ in range(400):
+        ranks = {v: 0.15 + 0.85 * sum(ranks[a] / degree[a] for a, b in links if b == v) for v in ranks}
+    rounds, store = [], graph.stored
+    monkeypatch.setattr(graph, "stored", lambda df, label: rounds.append(label) or store(df, label))
+    rows = graph.converged_pagerank(spark.createDataFrame([*pairs, *[(b, a) for a, b in pairs][:5], (None, 3)], "src long, dst long"), both_ways=True).collect()
+    assert sorted(r.vertex for r in rows) == sorted(ranks)
+    assert all(abs(r.rank / ranks[r.vertex] - 1) < 0.001 / 0.15 for r in rows)
+    assert rounds.count("ranks") <= 14
+
+
 def test_converged_pagerank_without_edges(edges):
     assert graph.converged_pagerank(edges.limit(0)).count() == 0
+    assert graph.converged_pagerank(edges.limit(0), both_ways=True).count() == 0
