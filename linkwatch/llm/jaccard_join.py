@@ -8,14 +8,14 @@ therefore opened by shared n-grams, and pivots work inside them:
 1. Documents with equal n-gram sets become one class.
 2. Each class enters the region of every n-gram in its *prefix*: two sets at
    distance ``1 - t`` or less must share one of their first ``n - ceil(t*n) + 1``
-   elements in any common order, so no link is lost.
-3. A small region is joined directly. The members of large regions are dealt
-   again, recursively, with their n-grams ordered from rare to common, which takes
-   apart families of texts that share a passage or an origin.
-4. In regions that stay large, the members nearest the middle become pivots.
-   Exact distances to the pivots decide links; the triangle inequality then settles
-   most other pairs, and only members that can still gain a link go on to the next
-   round with new pivots, until none are left.
+   elements in any common order, so no link is lost. Ordering n-grams from rare to
+   common takes apart families of texts that share a passage or an origin.
+3. Each document is assigned to one pivot of its regions and compared with it. This
+   brings most near copies into one component with one pair for each document,
+   however large their group is. Those still outside try a few more pivots.
+4. What is left are pairs within a region whose ends lie in different components. Set
+   sizes, positions and the triangle inequality over the pivots settle most of them;
+   the others are compared.
 
 Every candidate pair is decided on the full sets. Nothing is capped or sampled.
 """
@@ -33,8 +33,8 @@ from linkwatch.llm.hashing import mix, shingle_sets
 from linkwatch.operators.graph import component_labels
 from linkwatch.runtime import checked_broadcast, discard, stored
 
-SMALL_REGION = 48
-PIVOTS = 4
+FREQUENT = 12
+PIVOTS = 8
 FREQUENT_GRAMS = 500_000
 PARTS = 4
 
@@ -50,18 +50,17 @@ def _needed(n: np.ndarray | int, percent: int):
     return (percent * n + 99) // 100
 
 
-def shingle_table(docs: DataFrame, size: int, percent: int, whole: bool) -> DataFrame:
-    """``doc_id, n_shingles, s1, s2`` (a 128-bit signature of the set) and the set's prefix or the ``whole`` set."""
+def shingle_table(docs: DataFrame, size: int) -> DataFrame:
+    """``doc_id, n_shingles, s1, s2`` (a 128-bit signature of the set) and its ``grams``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, sets, counts, sums, xors = batch.column(0), [], [], [], []
             for s in shingle_sets(batch.column(1), size):
-                n = len(s)
-                counts.append(n)
+                counts.append(len(s))
                 sums.append(int(s.sum(dtype=np.uint64)))
-                xors.append(int(np.bitwise_xor.reduce(mix(s))) if n else 0)
-                sets.append(s if whole or not n else s[: n - _needed(n, percent) + 1].copy())
+                xors.append(int(np.bitwise_xor.reduce(mix(s))) if len(s) else 0)
+                sets.append(s)
             as_long = lambda x: pa.array(np.array(x, dtype=np.uint64).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array(counts, pa.int64()), as_long(sums), as_long(xors), _lists(sets)],
@@ -80,12 +79,39 @@ def _possible(percent: int):
     return rest >= need
 
 
-def _region_pairs(postings: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs within small regions."""
-    a, b = postings.alias("a"), postings.alias("b")
-    return a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.doc") < F.col("b.doc")) & _possible(percent)).select(
-        F.col("a.doc").alias("x"), F.col("b.doc").alias("y")
-    )
+def _pivot_pairs(regions: DataFrame, percent: int) -> DataFrame:
+    """``x, y``: each document and the pivot ``y`` it is assigned to, the one with most members in its regions.
+
+    A region's pivot is the member whose shared n-gram comes earliest, which lies nearest the
+    middle. Documents of one family thus get the same pivot, and their distances to it can be compared.
+    """
+    firsts = regions.groupBy("gram").agg(F.min(F.struct("pos", "doc", "n")).alias("p"), F.count(F.lit(1)).alias("members"))
+    firsts = firsts.select("gram", "p.*", "members")
+    reach = firsts.groupBy("doc").agg(F.sum("members").alias("reach"))
+    a, b = regions.alias("a"), firsts.drop("members").join(reach, "doc").alias("b")
+    met = a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.doc") != F.col("b.doc")) & _possible(percent))
+    return met.groupBy(F.col("a.doc").alias("x")).agg(F.max(F.struct("b.reach", "b.doc"))["doc"].alias("y"))
+
+
+def _open_pairs(regions: DataFrame, cells: DataFrame, percent: int, pivots: int | None = None) -> DataFrame:
+    """``x, y``: all pairs within regions that may still join two components, or only those with a region's first ``pivots``.
+
+    At least one end of such a pair lies outside the region's largest component, so the
+    members of that one are never compared with each other. Two documents of one pivot
+    whose distances ``gap`` to it differ by more than the join's radius cannot link.
+    """
+    parts = regions.groupBy("gram", "c").agg(F.count(F.lit(1)).alias("size"))
+    largest = parts.groupBy("gram").agg(F.max(F.struct("size", "c"))["c"].alias("main"), F.count(F.lit(1)).alias("parts"))
+    still = regions.join(largest.where("parts > 1").drop("parts"), "gram").join(cells, "doc", "left")
+    once = (F.col("b.c") == F.col("b.main")) | (F.col("a.doc") < F.col("b.doc"))
+    a, b = still.where("c != main").alias("a"), still.alias("b")
+    if pivots is not None:
+        place = F.row_number().over(Window.partitionBy("gram").orderBy("pos", "doc"))
+        once, b = F.lit(True), still.withColumn("place", place).where(F.col("place") <= pivots).alias("b")
+    apart = (F.col("a.pivot") == F.col("b.pivot")) & (F.abs(F.col("a.gap") - F.col("b.gap")) > 1 - percent / 100 + 1e-9)
+    return a.join(
+        b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.c") != F.col("b.c")) & once & _possible(percent) & ~F.coalesce(apart, F.lit(False))
+    ).select(F.least("a.doc", "b.doc").alias("x"), F.greatest("a.doc", "b.doc").alias("y")).distinct()
 
 
 def _of(table: DataFrame, ids: DataFrame) -> DataFrame:
@@ -143,15 +169,6 @@ def _labels(links: DataFrame) -> DataFrame:
     return stored(component_labels(links.select(F.col("x").alias("src"), F.col("y").alias("dst"))), "components")
 
 
-def _crossing(pairs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The pairs whose ends are not yet in one component."""
-    lx = labels.select(F.col("vertex").alias("x"), F.col("component").alias("cx"))
-    ly = labels.select(F.col("vertex").alias("y"), F.col("component").alias("cy"))
-    return pairs.join(lx, "x", "left").join(ly, "y", "left").where(
-        F.coalesce("cx", "x") != F.coalesce("cy", "y")
-    ).select("x", "y")
-
-
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id``.
 
@@ -163,29 +180,17 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     document id that can be reached over links.
     """
     docs = docs.select("doc_id", "text")
-    table = stored(shingle_table(docs, size, percent, whole=False), "shingles")
+    table = stored(shingle_table(docs, size), "shingles")
     classes = stored(
         table.where("n_shingles > 0").groupBy("s1", "s2", "n_shingles").agg(F.min("doc_id").alias("rep")), "classes"
     )
-    first = table.join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
-    shared = _shared(first.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), F.posexplode("grams").alias("pos", "gram")))
-    pairs = _region_pairs(shared.where(F.col("members") <= SMALL_REGION), percent)
-    again, regions = _deal_again(docs, shared.where(F.col("members") > SMALL_REGION), size, percent)
-    pairs = stored(pairs.union(again).distinct(), "pairs")
-    ends = pairs.select(F.explode(F.array("x", "y")).alias("doc_id")).union(regions.select(F.col("doc").alias("doc_id")))
-    sets = stored(_set_parts(_of(docs, ends.distinct()), size), "sets")
-
-    # One partner for each document first: its link settles most of the document's other pairs.
-    nearest = pairs.groupBy("y").agg(F.min("x").alias("x")).select("x", "y")
-    first_links = stored(_linked(_measured(nearest, sets, percent), percent), "links")
-    rest = _crossing(pairs.join(nearest, ["x", "y"], "left_anti"), _labels(first_links))
-    links = stored(first_links.union(_linked(_measured(rest, sets, percent), percent)), "links")
-    # What later steps no longer read goes at once; the labels below are stored by themselves.
-    for unused in (pairs, first_links):
-        discard(unused)
-    labels = _pivot_rounds(regions, sets, links, percent)
+    common = table.select(F.explode("grams").alias("gram")).groupBy("gram").agg(F.count(F.lit(1)).alias("members"))
+    postings = _prefixes(_of(docs, classes.select(F.col("rep").alias("doc_id"))), common.where(F.col("members") > FREQUENT), size, percent)
+    regions = _shared(postings)
+    sets = stored(_set_parts(_of(docs, regions.select(F.col("doc").alias("doc_id")).distinct()), size), "sets")
+    labels = _joined(regions, sets, percent)
     brief = stored(table.select("doc_id", "n_shingles", "s1", "s2"), "documents")
-    for unused in (shared, sets, links, table):
+    for unused in (regions, sets, table):
         discard(unused)
     members = classes.join(labels, classes["rep"] == labels["vertex"], "left").select(
         "s1", "s2", "n_shingles", F.coalesce("component", "rep").alias("component_id")
@@ -196,28 +201,23 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
 
 def _shared(postings: DataFrame) -> DataFrame:
-    """Postings of n-grams that several documents hold, with the number of these ``members``."""
-    counts = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    return stored(postings.join(counts, "gram").select("doc", "n", "pos", "gram", "members"), "regions")
+    """Postings of n-grams that several documents hold."""
+    postings = stored(postings, "postings")
+    several = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("gram")
+    regions = stored(postings.join(several, "gram").select("doc", "n", "pos", "gram"), "regions")
+    discard(postings)
+    return regions
 
 
-def _deal_again(docs: DataFrame, large: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Deal the members of large regions by rarer n-grams: pairs of small regions, and what stays large.
+def _prefixes(docs: DataFrame, frequent: DataFrame, size: int, percent: int) -> DataFrame:
+    """``doc, n, pos, gram``: the prefix of each document's set, with the n-grams ordered from rare to common.
 
-    Any common order of n-grams keeps every link. This one puts n-grams known to be frequent
-    last: those of the large regions, and all that are frequent among their members. The list is bounded; an n-gram beyond it counts as rare,
-    which costs time but no link.
+    Any common order of n-grams keeps every link. This one puts the ``frequent`` ones last, by
+    their ``members``. The list is bounded; an n-gram beyond it counts as rare, which costs time
+    but no link.
     """
-    spark = docs.sparkSession
-    members = _of(docs, large.select(F.col("doc").alias("doc_id")).distinct())
-    common = shingle_table(members, size, percent, whole=True).select(F.explode("grams").alias("gram")).groupBy("gram").agg(
-        F.count(F.lit(1)).alias("members")
-    ).where(F.col("members") > SMALL_REGION // 4)
-    frequent = stored(common, "frequent").union(large.select("gram", "members").distinct()).groupBy("gram").agg(
-        F.max("members").alias("members")
-    )
     listed = frequent.orderBy(F.desc("members"), "gram").limit(FREQUENT_GRAMS).toPandas().sort_values("gram")
-    shared = spark.sparkContext.broadcast(
+    shared = docs.sparkSession.sparkContext.broadcast(
         (listed["gram"].to_numpy(dtype=np.int64), listed["members"].to_numpy(dtype=np.int64))
     )
 
@@ -229,11 +229,13 @@ def _deal_again(docs: DataFrame, large: DataFrame, size: int, percent: int) -> t
             for i, s in zip(ids, shingle_sets(batch.column(1), size)):
                 if not len(s):
                     continue
-                s = s.view(np.int64)
-                slot = np.minimum(np.searchsorted(grams, s), max(len(grams) - 1, 0))
-                often = np.where(grams[slot] == s, counts[slot], 0) if len(grams) else np.zeros(len(s), np.int64)
                 k = len(s) - int(_needed(len(s), percent)) + 1
-                kept = s[np.lexsort((s, often))[:k]]
+                s = s.view(np.int64)
+                often = np.zeros(len(s), np.int64)
+                if len(grams):
+                    slot = np.minimum(np.searchsorted(grams, s), len(grams) - 1)
+                    often = np.where(grams[slot] == s, counts[slot], 0)
+                kept = s[np.argsort(often, kind="stable")[:k]]  # equally frequent ones stay in the order of their hashes
                 doc.append(np.full(k, i))
                 count.append(np.full(k, len(s)))
                 place.append(np.arange(k))
@@ -243,55 +245,19 @@ def _deal_again(docs: DataFrame, large: DataFrame, size: int, percent: int) -> t
                     [pa.array(np.concatenate(x).astype(np.int64)) for x in (doc, count, place, gram)], ["doc", "n", "pos", "gram"]
                 )
 
-    postings = _shared(
-        members.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-            run, "doc long, n long, pos long, gram long"
-        )
-    )
-    return (
-        _region_pairs(postings.where(F.col("members") <= SMALL_REGION), percent),
-        postings.where(F.col("members") > SMALL_REGION),
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+        run, "doc long, n long, pos long, gram long"
     )
 
 
-def _pivot_rounds(regions: DataFrame, sets: DataFrame, links: DataFrame, percent: int) -> DataFrame:
-    """Component labels once the links within large regions are found, over pivots.
-
-    The member whose shared n-gram comes earliest has the fewest n-grams of its own
-    and lies nearest the region's middle; such members become pivots. Two members
-    whose distances to the region's first pivot differ by more than the join's radius
-    cannot link (triangle inequality), and members of one component need no further
-    distance. Each round takes four times as many pivots; a region ends when its
-    members are all pivots or in one component.
-    """
-    labels = _labels(links)
-    regions = regions.withColumn("gap", F.lit(None).cast("double"))
-    pivots = PIVOTS
-    radius = 1 - percent / 100 + 1e-9
-    while not regions.isEmpty():
-        ranked = regions.withColumn("place", F.row_number().over(Window.partitionBy("gram").orderBy("pos", "doc")))
-        a, b = ranked.where(F.col("place") <= pivots).alias("a"), ranked.alias("b")
-        near = F.coalesce(F.abs(F.col("a.gap") - F.col("b.gap")) <= radius, F.lit(True))
-        pairs = b.join(
-            a, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.place") < F.col("b.place")) & near & _possible(percent)
-        ).select(F.least("a.doc", "b.doc").alias("x"), F.greatest("a.doc", "b.doc").alias("y")).distinct()
-        measured = stored(_measured(_crossing(pairs, labels), sets), "distances")
-        links = stored(links.union(_linked(measured, percent)), "links")
-        labels = _labels(links)
-
-        first = ranked.where("place = 1").select("gram", F.col("doc").alias("pivot"))
-        left = (
-            ranked.where(F.col("place") > pivots).drop("place", "gap").join(first, "gram")
-            .withColumns({"x": F.least("doc", "pivot"), "y": F.greatest("doc", "pivot")})
-            .join(measured.select("x", "y", (1 - F.col("common") / F.col("joint")).alias("gap")), ["x", "y"], "left")
-            .join(labels, F.col("doc") == F.col("vertex"), "left")
-            .select("doc", "n", "pos", "gram", "members", "gap", F.coalesce("component", "doc").alias("c"))
-        )
-        # A member stays while the region holds another component and a partner of possible size.
-        open_regions = left.groupBy("gram").agg(
-            F.min("c").alias("c1"), F.max("c").alias("c2"), F.min("n").alias("least_n")
-        ).where("c1 < c2")
-        within = F.col("n") - F.col("pos") >= percent * (F.col("n") + F.col("least_n")) / (100.0 + percent) - 1e-9
-        regions = stored(left.join(open_regions, "gram").where(within).select(regions.columns), "regions")
-        pivots *= 4
-    return labels
+def _joined(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Component labels of all links within regions: pivots first, then the pairs that may still join two components."""
+    measured = stored(_measured(_pivot_pairs(regions, percent), sets), "distances")
+    links = stored(_linked(measured, percent), "links")
+    cells = measured.select(F.col("x").alias("doc"), F.col("y").alias("pivot"), (1 - F.col("common") / F.col("joint")).alias("gap"))
+    for pivots in (PIVOTS, None):
+        known = _labels(links).select(F.col("vertex").alias("doc"), "component")
+        placed = regions.join(known, "doc", "left").withColumn("c", F.coalesce("component", "doc")).drop("component")
+        found = _linked(_measured(_open_pairs(placed, cells, percent, pivots), sets, percent), percent)
+        links = stored(links.union(found), "links")
+    return _labels(links)

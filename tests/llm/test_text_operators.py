@@ -74,6 +74,16 @@ def test_near_duplicates_equal_brute_force(docs, rows):
     assert got == {i: (len(s), root(i)) for i, s in sets.items()}
 
 
+def test_members_of_one_component_are_not_compared_again(spark):
+    """300 linked members and 3 others share two n-grams: only pairs with one of the others are left."""
+    rows = [(doc, 100, 0, gram, 0 if doc < 300 else doc) for doc in range(303) for gram in (7, 8)]
+    regions = spark.createDataFrame(rows, "doc long, n long, pos long, gram long, c long")
+    # Document 302 is too far from the common pivot to link with members that lie close to it.
+    cells = spark.createDataFrame([(d, 0, 0.7 if d == 302 else 0.1) for d in range(1, 303)], "doc long, pivot long, gap double")
+    pairs = {(r.x, r.y) for r in jaccard_join._open_pairs(regions, cells, 80).collect()}
+    assert pairs == {(x, y) for y in (300, 301) for x in range(y)} | {(0, 302)}
+
+
 def test_removed_bytes_equal_brute_force(docs, rows):
     seen, expected = set(), {}
     for i, text, *_ in rows:
