@@ -50,28 +50,37 @@ def _needed(n: np.ndarray | int, percent: int):
     return (percent * n + 99) // 100
 
 
-def shingle_table(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id, n_shingles, s1, s2`` (a 128-bit signature of the set) and its ``grams``."""
+def signature_table(docs: DataFrame, size: int) -> DataFrame:
+    """``doc_id, n_shingles, s1, s2``: size and 128-bit signature of each document's set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, sets, counts, sums, xors = batch.column(0), [], [], [], []
+            counts, sums, xors = [], [], []
             for s in shingle_sets(batch.column(1), size):
                 counts.append(len(s))
                 sums.append(int(s.sum(dtype=np.uint64)))
                 xors.append(int(np.bitwise_xor.reduce(mix(s))) if len(s) else 0)
-                sets.append(s)
             as_long = lambda x: pa.array(np.array(x, dtype=np.uint64).view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(counts, pa.int64()), as_long(sums), as_long(xors), _lists(sets)],
-                ["doc_id", "n_shingles", "s1", "s2", "grams"],
+                [batch.column(0), pa.array(counts, pa.int64()), as_long(sums), as_long(xors)], ["doc_id", "n_shingles", "s1", "s2"]
             )
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, n_shingles long, s1 long, s2 long, grams array<long>"
+        run, "doc_id long, n_shingles long, s1 long, s2 long"
     )
 
 
+def _frequent(docs: DataFrame, size: int) -> DataFrame:
+    """``gram, members``: n-grams that more than ``FREQUENT`` documents hold."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([_lists(list(shingle_sets(batch.column(0), size)))], ["grams"])
+
+    grams = docs.select(F.col("text").cast("string")).mapInArrow(run, "grams array<long>").select(F.explode("grams").alias("gram"))
+    return stored(grams.groupBy("gram").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > FREQUENT), "frequent")
+
+
 def _possible(percent: int):
     """Whether members ``a`` and ``b`` of a region can still reach the similarity, by set size and position."""
     need = F.ceil(F.lit(percent) * (F.col("a.n") + F.col("b.n")) / F.lit(100.0 + percent) - F.lit(1e-9))
@@ -180,22 +189,21 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     document id that can be reached over links.
     """
     docs = docs.select("doc_id", "text")
-    table = stored(shingle_table(docs, size), "shingles")
+    table = stored(signature_table(docs, size), "signatures")
     classes = stored(
         table.where("n_shingles > 0").groupBy("s1", "s2", "n_shingles").agg(F.min("doc_id").alias("rep")), "classes"
     )
-    common = table.select(F.explode("grams").alias("gram")).groupBy("gram").agg(F.count(F.lit(1)).alias("members"))
-    postings = _prefixes(_of(docs, classes.select(F.col("rep").alias("doc_id"))), common.where(F.col("members") > FREQUENT), size, percent)
+    first = _of(docs, classes.select(F.col("rep").alias("doc_id")))
+    postings = _prefixes(first, _frequent(first, size), size, percent)
     regions = _shared(postings)
     sets = stored(_set_parts(_of(docs, regions.select(F.col("doc").alias("doc_id")).distinct()), size), "sets")
     labels = _joined(regions, sets, percent)
-    brief = stored(table.select("doc_id", "n_shingles", "s1", "s2"), "documents")
-    for unused in (regions, sets, table):
+    for unused in (regions, sets):
         discard(unused)
     members = classes.join(labels, classes["rep"] == labels["vertex"], "left").select(
         "s1", "s2", "n_shingles", F.coalesce("component", "rep").alias("component_id")
     )
-    return brief.join(members, ["s1", "s2", "n_shingles"], "left").select(
+    return table.join(members, ["s1", "s2", "n_shingles"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
