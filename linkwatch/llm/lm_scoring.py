@@ -5,6 +5,7 @@ the sum of these conditional log-probabilities. The frequent words of the corpus
 number of their own, all others share hashed numbers; a number is a cell of a square grid,
 predicted as row and then column, so that a prediction costs two small softmaxes. A word's
 probability is that of its number times the word's share of the number's occurrences.
+Shares of usual words are looked up where a text is scored, those of all others are joined.
 
 Every partition trains on its own documents from a common start; the weights are then
 averaged by the number of positions trained on. Vocabulary counts cover all words.
@@ -29,6 +30,11 @@ REACH = 2
 WIDTH, HIDDEN = 16, 32
 BATCH = 2048
 PIECE = 4096
+SLOTS = 2**20  # a power of two, and at least the count of shared numbers
+SAFE_EXPONENT = 80  # exp of more than this may leave the range of 32-bit numbers
+ROWS = 1024  # words that pass the network at once
+ONES = np.ones(ROWS, np.float32)
+HALVES = np.repeat(np.eye(2, dtype=np.float32), SIDE, axis=0)  # sums grid rows and columns apart
 
 
 def _start() -> dict[str, np.ndarray]:
@@ -64,6 +70,30 @@ def word_shares(counts: DataFrame, frequent: DataFrame) -> DataFrame:
     return rare.join(F.broadcast(cells), "cell").select("word", F.log(F.col("n") / F.col("cell_n")).alias("log_share"))
 
 
+class UsualShares:
+    """The ``log_share`` of the most frequent word of each of ``SLOTS`` ranges of hashes, to be looked up within a task.
+
+    Its size is fixed. Words that it does not hold are joined to the table of all shares.
+    """
+
+    def __init__(self, shares: DataFrame) -> None:
+        # Words of one slot also share their number, so the highest share is that of the most frequent word.
+        found = shares.groupBy(F.pmod("word", F.lit(SLOTS)).alias("slot")).agg(
+            F.max_by("word", "log_share").alias("word"), F.max("log_share").alias("log_share")
+        ).toArrow()
+        slot = found["slot"].to_numpy()
+        self.word = np.arange(SLOTS, dtype=np.uint64) ^ np.uint64(1)  # no word of an empty slot equals this
+        self.log_share = np.zeros(SLOTS)
+        self.word[slot] = found["word"].to_numpy().view(np.uint64)
+        self.log_share[slot] = found["log_share"].to_numpy()
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each word is held, and the shares of those that are."""
+        slot = (hashes & np.uint64(len(self.word) - 1)).astype(np.int64)
+        held = self.word[slot] == hashes
+        return held, self.log_share[slot[held]]
+
+
 class Vocabulary:
     """Numbers of words: by rank for frequent ones, by hash for the rest."""
 
@@ -90,27 +120,51 @@ def _contexts(ids: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return out
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
+class Network:
+    """One pass through the network with fixed weights, for up to ``ROWS`` words at a time.
 
+    The arrays are made once and written again for every pass, small enough to stay in a core's cache.
+    """
 
-def _forward(w: dict[str, np.ndarray], context: np.ndarray, row: np.ndarray):
-    seen = w["embed"][context].reshape(len(context), -1)
-    hidden = np.tanh(seen @ w["inner"] + w["inner_bias"])
-    both = hidden + w["given_row"][row]
-    return seen, hidden, both, _log_softmax(hidden @ w["row"] + w["row_bias"]), _log_softmax(both @ w["column"] + w["column_bias"][row])
+    def __init__(self) -> None:
+        room = lambda width: np.empty((ROWS, width), np.float32)
+        self._seen, self._hidden, self._out, self._bias = room(2 * REACH * WIDTH), room(HIDDEN), room(2 * SIDE), room(2 * SIDE)
+
+    def load(self, w: dict[str, np.ndarray]) -> None:
+        """Use ``w``: weights of the grid rows and columns stand side by side, with their bias for each grid row."""
+        self.w = w
+        self.weights = np.concatenate((w["row"], w["column"]), 1)
+        self.bias = np.concatenate((np.broadcast_to(w["row_bias"], (SIDE, SIDE)), w["column_bias"] + w["given_row"] @ w["column"]), 1)
+        # Hidden values lie between -1 and 1, which bounds the results.
+        self.safe = np.abs(self.weights).sum(0).max() + np.abs(self.bias).max() < SAFE_EXPONENT
+
+    def run(self, context: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Inputs, hidden values and unscaled log-probabilities of all grid rows, then of all columns in ``row``."""
+        n = len(row)
+        seen, hidden, out, bias = self._seen[:n], self._hidden[:n], self._out[:n], self._bias[:n]
+        self.w["embed"].take(context, 0, out=seen.reshape(n, 2 * REACH, WIDTH), mode="clip")
+        np.matmul(seen, self.w["inner"], out=hidden)
+        hidden += self.w["inner_bias"]
+        np.tanh(hidden, out=hidden)
+        np.matmul(hidden, self.weights, out=out)
+        out += self.bias.take(row, 0, out=bias, mode="clip")
+        if not self.safe:
+            halves = out.reshape(n, 2, SIDE)
+            halves -= halves.max(2, keepdims=True)
+        return seen, hidden, out
 
 
 def log_probabilities(w: dict[str, np.ndarray], ids: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Log-probability of each word, given the words around it."""
     out = np.empty(len(ids), dtype=np.float64)
-    context = _contexts(ids, rows)
-    for a in range(0, len(ids), PIECE):
-        row, column = np.divmod(ids[a : a + PIECE], SIDE)
+    context, network = _contexts(ids, rows), Network()
+    network.load(w)
+    for a in range(0, len(ids), ROWS):
+        row, column = np.divmod(ids[a : a + ROWS], SIDE)
         at = np.arange(len(row))
-        *_, by_row, by_column = _forward(w, context[a : a + PIECE], row)
-        out[a : a + PIECE] = by_row[at, row] + by_column[at, column]
+        *_, logits = network.run(context[a : a + ROWS], row)
+        own = logits[at, row] + logits[at, SIDE + column]
+        out[a : a + ROWS] = own - np.log(np.exp(logits, out=logits) @ HALVES).sum(1)
     return out
 
 
@@ -118,38 +172,54 @@ class Trainer:
     """Stochastic gradient steps with per-weight step sizes (Adagrad)."""
 
     def __init__(self, rate: float = 0.1) -> None:
-        self.w, self.rate = _start(), rate
+        self.w, self.rate, self.network = _start(), rate, Network()
         self.past = {k: np.full(v.shape, 1e-3, np.float32) for k, v in self.w.items()}
+        self.d_seen = np.empty((BATCH, 2 * REACH * WIDTH), np.float32)
+        self.places = np.arange(self.w["embed"].size).reshape(-1, WIDTH)
+        self.cells = np.empty((BATCH * 2 * REACH, WIDTH), np.int64)
 
-    def _move(self, name: str, gradient: np.ndarray, at=slice(None)) -> None:
-        self.past[name][at] += gradient**2
-        self.w[name][at] -= self.rate * gradient / np.sqrt(self.past[name][at])
+    def _move(self, name: str, gradient: np.ndarray) -> None:
+        self.past[name] += gradient**2
+        gradient *= self.rate
+        gradient /= np.sqrt(self.past[name])
+        self.w[name] -= gradient
 
     def step(self, context: np.ndarray, ids: np.ndarray) -> None:
-        w, n = self.w, len(ids)
-        row, column = np.divmod(ids, SIDE)
-        at = np.arange(n)
-        seen, hidden, both, by_row, by_column = _forward(w, context, row)
-        d_row, d_column = np.exp(by_row), np.exp(by_column)
-        d_row[at, row] -= 1
-        d_column[at, column] -= 1
-        d_row /= n
-        d_column /= n
-        d_both = d_column @ w["column"].T
-        d_hidden = (d_both + d_row @ w["row"].T) * (1 - hidden**2)
-        d_seen = (d_hidden @ w["inner"].T).reshape(-1, WIDTH)
-        pick = np.zeros((SIDE, n), np.float32)  # sums over the words of each grid row
-        pick[row, at] = 1
-        words_, inverse = np.unique(context.ravel(), return_inverse=True)
-        d_embed = np.stack([np.bincount(inverse, d_seen[:, k], len(words_)) for k in range(WIDTH)], 1).astype(np.float32)
-        self._move("column", both.T @ d_column)
-        self._move("column_bias", pick @ d_column)
-        self._move("given_row", pick @ d_both)
-        self._move("row", hidden.T @ d_row)
-        self._move("row_bias", d_row.sum(0))
-        self._move("inner", seen.T @ d_hidden)
-        self._move("inner_bias", d_hidden.sum(0))
-        self._move("embed", d_embed, words_)
+        w, network, n = self.w, self.network, len(ids)
+        network.load(w)
+        order = np.argsort(ids.astype(np.uint16), kind="stable")  # words of one grid row stand together
+        context, (rows, columns) = context.take(order, 0), np.divmod(ids[order], SIDE)
+        d_weights, d_bias = np.zeros((HIDDEN, 2 * SIDE), np.float32), np.zeros((SIDE, 2 * SIDE), np.float32)
+        d_inner, d_inner_bias = np.zeros_like(w["inner"]), np.zeros_like(w["inner_bias"])
+        for a in range(0, n, ROWS):
+            row = rows[a : a + ROWS]
+            at = np.arange(len(row))
+            seen, hidden, d_out = network.run(context[a : a + ROWS], row)
+            np.exp(d_out, out=d_out)
+            d_out.reshape(-1, 2, SIDE)[:] *= (1 / (d_out @ HALVES))[:, :, None]
+            d_out[at, row] -= 1
+            d_out[at, SIDE + columns[a : a + ROWS]] -= 1
+            d_hidden = d_out @ network.weights.T
+            d_weights += (d_out.T @ hidden).T
+            d_hidden *= 1 - hidden**2
+            d_inner += seen.T @ d_hidden
+            d_inner_bias += ONES[: len(row)] @ d_hidden
+            np.matmul(d_hidden, w["inner"].T, out=self.d_seen[a : a + len(row)])
+            starts = [0, *(np.flatnonzero(row[1:] != row[:-1]) + 1).tolist(), len(row)]
+            for first, end in zip(starts, starts[1:]):
+                d_bias[row[first]] += ONES[: end - first] @ d_out[first:end]
+        cells = self.places.take(context.ravel(), 0, out=self.cells[: context.size], mode="clip")
+        d_embed = np.bincount(cells.ravel(), self.d_seen[:n].ravel(), w["embed"].size).astype(np.float32)
+        d_column_bias = d_bias[:, SIDE:] / n
+        d_given_row = d_column_bias @ w["column"].T
+        self._move("column", d_weights[:, SIDE:] / n + w["given_row"].T @ d_column_bias)
+        self._move("column_bias", d_column_bias)
+        self._move("given_row", d_given_row)
+        self._move("row", d_weights[:, :SIDE] / n)
+        self._move("row_bias", d_bias[:, :SIDE].sum(0) / n)
+        self._move("inner", d_inner / n)
+        self._move("inner_bias", d_inner_bias / n)
+        self._move("embed", d_embed.reshape(-1, WIDTH) / n)
 
 
 def _flat(w: dict[str, np.ndarray]) -> np.ndarray:
@@ -214,10 +284,11 @@ def score_documents(docs: DataFrame, every: int = 1) -> DataFrame:
     word_counts = stored(count_words(docs), "word-counts")
     top = word_counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
     vocabulary = Vocabulary(np.array([r["word"] for r in top], dtype=np.int64).view(np.uint64))
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, train(docs, vocabulary, every)))  # fixed size
+    shares = word_shares(word_counts, docs.sparkSession.createDataFrame(top, word_counts.schema))
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, train(docs, vocabulary, every), UsualShares(shares)))  # fixed size
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, weights = shared.value
+        known, weights, usual = shared.value
         for batch in batches:
             keys = batch.column(0).to_numpy()
             for first, raw, offs in text_slices(batch.column(2)):
@@ -226,6 +297,9 @@ def score_documents(docs: DataFrame, every: int = 1) -> DataFrame:
                 ids = known.numbers(hashes)
                 sums = np.bincount(rows, log_probabilities(weights, ids, rows), size)
                 rare = np.flatnonzero(ids >= FREQUENT)
+                held, found = usual.find(hashes[rare])
+                sums += np.bincount(rows[rare[held]], found, size)
+                rare = rare[~held]
                 key = keys[first : first + size]
                 # A text's own line has no word to look up; a hash of its key spreads these lines over the join.
                 yield pa.RecordBatch.from_arrays(
@@ -243,7 +317,6 @@ def score_documents(docs: DataFrame, every: int = 1) -> DataFrame:
     lines = docs.select(F.monotonically_increasing_id().alias("key"), F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         run, "key long, doc_id long, n_words long, log_prob double, word long, rare boolean"
     )
-    shares = word_shares(word_counts, docs.sparkSession.createDataFrame(top, word_counts.schema))
     total = F.sum(F.col("log_prob") + F.when(F.col("rare"), F.col("log_share")).otherwise(0.0))
     return lines.join(shares, "word", "left").groupBy("key").agg(
         F.max("doc_id").alias("doc_id"), F.sum("n_words").alias("n_words"), total.alias("log_prob")

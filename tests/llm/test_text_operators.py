@@ -259,6 +259,58 @@ def test_words_with_a_shared_number_have_their_own_probability(spark):
     assert got[10] - got[11] == pytest.approx(math.log(3), abs=1e-4)
 
 
+def test_shares_are_found_by_lookup_and_by_join(spark, monkeypatch):
+    """A text's score is the same whether its rare words fit the lookup or, with few slots, mostly need the join."""
+    rng = random.Random(4)
+    known = [f"w{i}" for i in range(lm_scoring.FREQUENT)]
+    texts = [(i, " ".join(known)) for i in range(3)]
+    texts += [(10 + i, " ".join(f"rare{int(rng.paretovariate(0.5)) % 5000}" for _ in range(200))) for i in range(20)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    usual = {r.doc_id: r.log_prob for r in lm_scoring.score_documents(docs).collect()}
+    counts = lm_scoring.count_words(docs)
+    shares = lm_scoring.word_shares(counts, counts.orderBy(F.desc("n"), "word").limit(lm_scoring.FREQUENT))
+    words = np.array([r.word for r in shares.collect()], np.int64).view(np.uint64)
+    assert lm_scoring.UsualShares(shares).find(words)[0].mean() > 0.99
+    monkeypatch.setattr(lm_scoring, "SLOTS", lm_scoring.EDGE - lm_scoring.FREQUENT)
+    assert 0 < lm_scoring.UsualShares(shares).find(words)[0].mean() < 0.9
+    joined = {r.doc_id: r.log_prob for r in lm_scoring.score_documents(docs).collect()}
+    assert joined == pytest.approx(usual, rel=1e-9)
+
+
+@pytest.mark.parametrize("scale", [1, 60])
+def test_probabilities_of_all_numbers_sum_to_one(scale):
+    """Also with weights whose results are too large for a plain exponential."""
+    rng = np.random.default_rng(5)
+    w = {k: (scale * rng.normal(size=v.shape)).astype(np.float32) for k, v in lm_scoring._start().items()}
+    network = lm_scoring.Network()
+    network.load(w)
+    assert network.safe == (scale == 1)
+    ids = np.stack([np.full(lm_scoring.EDGE, 5), np.arange(lm_scoring.EDGE), np.full(lm_scoring.EDGE, 9)], 1).ravel()
+    found = lm_scoring.log_probabilities(w, ids, np.repeat(np.arange(lm_scoring.EDGE), 3))[1::3]
+    assert np.exp(found).sum() == pytest.approx(1, abs=1e-3)
+
+
+def test_training_steps_follow_the_slope():
+    """The steepest weight of every part of the network against the difference of two losses."""
+    rng = np.random.default_rng(6)
+    ids, rows = rng.integers(0, 300, 1500), np.zeros(1500, np.int64)
+    trainer = lm_scoring.Trainer()
+    start = {k: v.copy() for k, v in trainer.w.items()}
+    start["given_row"] += rng.normal(size=start["given_row"].shape).astype(np.float32) / 4
+    trainer.w = {k: v.copy() for k, v in start.items()}
+    trainer.step(lm_scoring._contexts(ids, rows), ids)
+    for name, past in trainer.past.items():
+        at = np.unravel_index(past.argmax(), past.shape)
+        losses = []
+        for move in (0.02, -0.02):
+            w = {k: v.copy() for k, v in start.items()}
+            w[name][at] += move
+            losses.append(-lm_scoring.log_probabilities(w, ids, rows).mean())
+        slope = (losses[0] - losses[1]) / 0.04
+        assert slope**2 == pytest.approx(past[at] - 1e-3, rel=0.05), name
+        assert (trainer.w[name][at] < start[name][at]) == (slope > 0)
+
+
 @pytest.mark.parametrize("operator", [
     jaccard_join.near_duplicates, repeated_text.remove_repeats, quality.judge_quality,
     piece_sampling.sample_segmentations, lm_scoring.score_documents,
