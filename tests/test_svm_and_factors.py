@@ -46,3 +46,11 @@ def test_factors_give_the_predictions(spark):
     assert 0 <= out[0].rmse < 0.1
     best = recommend.top_items(model, 3).collect()
     assert len(best) == 90 and all(1 <= r.rank <= 3 for r in best)
+
+
+def test_factors_are_sent_to_few_blocks(spark):
+    """Every round shuffles a copy of each factor to each block, so there must not be many."""
+    ratings = spark.createDataFrame([(i, j, float(i % 5 + j % 3)) for i in range(40) for j in range(30)], "user int, item int, rating double")
+    model = recommend.factorise(ratings, max_iter=1)
+    for factors, n in ((model.userFactors, 40), (model.itemFactors, 30)):
+        assert factors.count() == n and factors.rdd.getNumPartitions() <= 5
